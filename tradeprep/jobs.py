@@ -8,8 +8,16 @@ the build with default parameters and returns its result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeprep.config import BuildConfig
+from tradeprep.operators import audit, reports
+from tradeprep.operators.sweep import filter_threshold_sweep as filter_sweep
+from tradeprep.plans import build
+from tradeprep.plans.build import BuildSources
+from tradeprep.sources.files import preview_head
+from tradeprep.sources.inputs import METADATA, QUOTES, TRADES, input_path, read_inputs, read_metadata
+from tradeprep.sources.tables import read_table
 from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs, quantile_grid
 from tradeprep.operators.filters import collection_active_weeks as _active_weeks
 from tradeprep.operators.filters import keep_active_collections as _keep_active
@@ -84,3 +92,177 @@ def collection_active_weeks(spark: SparkSession, folder: str) -> DataFrame:
 def keep_active_collections(spark: SparkSession, folder: str) -> DataFrame:
     """The final analysis-ready trades: trimmed trades of active collections."""
     return _final(spark, folder)
+
+
+# --- reports on the raw inputs ------------------------------------------------
+
+
+def preview_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five quote rows with the smallest epoch, ties by quote, NULL first."""
+    quotes = read_quotes(spark, folder)
+    return preview_head(quotes, 5, order_by=[F.col("unix_time").asc(), F.col("usd_value").asc_nulls_first()])
+
+
+def quote_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the analysis window without any quote row."""
+    return reports.quote_day_gaps(read_quotes(spark, folder), DEFAULT.start, DEFAULT.end)
+
+
+def duplicate_quote_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote days quoted twice or more, with the trade rows they duplicate."""
+    return reports.duplicate_quote_days(read_quotes(spark, folder), read_trades(spark, folder), DEFAULT.start, DEFAULT.end)
+
+
+def quote_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quote rows breaking the quote file's rules, one row per problem."""
+    return reports.quote_quality_report(read_quotes(spark, folder))
+
+
+def trade_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of raw trade rows failing each data-quality check."""
+    return reports.trade_quality_report(read_trades(spark, folder))
+
+
+def week_start_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades whose stored week start is not the Monday of their UTC day."""
+    return reports.week_start_mismatch(read_trades(spark, folder))
+
+
+def repeated_trade_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows stored more than once, with their number of copies."""
+    return reports.repeated_trade_rows(read_trades(spark, folder))
+
+
+def metadata_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata problems and coverage gaps against the traded collections."""
+    return reports.metadata_quality_report(read_metadata(spark, folder), read_trades(spark, folder))
+
+
+def check_input_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Required input columns, their accepted types and what was found."""
+    inputs = read_inputs(spark, folder)
+    return audit.check_input_schemas(
+        spark, {"nft_trading_base": inputs.trades, "nft_metadata_base": inputs.metadata, "usd_eth_raw": inputs.quotes}
+    )
+
+
+def schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of the four base tables, in stored order."""
+    inputs = read_inputs(spark, folder)
+    return audit.schema_report(
+        spark,
+        {
+            "nft_trading_base": inputs.trades,
+            "nft_metadata_base": inputs.metadata,
+            "usd_eth_raw": inputs.quotes,
+            "usd_eth_base": _normalize(inputs.quotes, DEFAULT.start, DEFAULT.end),
+        },
+    )
+
+
+# --- reports on the build stages --------------------------------------------
+
+
+def trades_without_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades the USD conversion leaves without a rate, per UTC day and cause."""
+    return reports.trades_without_rate(_priced(spark, folder), read_quotes(spark, folder), DEFAULT.start, DEFAULT.end)
+
+
+def outlier_removal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade removed by trimming, with its cutoff and the reason."""
+    priced = materialize(_priced(spark, folder))
+    return reports.outlier_removal_report(priced, price_cutoffs(priced, DEFAULT), DEFAULT.max_price_usd)
+
+
+def _stages(spark: SparkSession, folder: str):
+    priced = materialize(_priced(spark, folder))
+    cut = price_cutoffs(priced, DEFAULT)
+    trimmed = materialize(_trim(priced, cut, DEFAULT.max_price_usd))
+    final = _keep_active(trimmed, DEFAULT.min_active_weeks)
+    return priced, cut, trimmed, final
+
+
+def collection_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each collection surviving each stage, with cutoff and active weeks."""
+    priced, cut, trimmed, final = _stages(spark, folder)
+    return reports.collection_stage_counts(priced, trimmed, final, cut)
+
+
+def weekly_collection_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly panel of the final trades per collection."""
+    return reports.weekly_collection_activity(_final(spark, folder))
+
+
+def weekly_market_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly activity of the final trades per marketplace."""
+    return reports.weekly_market_activity(_final(spark, folder))
+
+
+def attach_collection_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Final trades with their collection metadata, matched ignoring case."""
+    return reports.attach_collection_metadata(_final(spark, folder), read_metadata(spark, folder))
+
+
+def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata rows and categories describing each final collection."""
+    return reports.metadata_coverage(_final(spark, folder), read_metadata(spark, folder))
+
+
+def filter_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed and final counts over a grid of quantile, cap and activity thresholds."""
+    return filter_sweep(materialize(_priced(spark, folder)))
+
+
+# --- the stored build -------------------------------------------------------
+
+
+def folder_sources(folder: str) -> BuildSources:
+    """Build inputs found in one folder; the quotes are a Parquet copy of the CSV export."""
+    return BuildSources(
+        trades=input_path(folder, TRADES), metadata=input_path(folder, METADATA), quotes=input_path(folder, QUOTES), quotes_format="parquet"
+    )
+
+
+def prepare_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the seven tables in database ``tradeprep_build``; returns the final trades."""
+    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build", DEFAULT)
+    return read_table(spark, "tradeprep_build", build.FILTERED)
+
+
+def prepare_trades_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole build with sketch-based cutoffs, in database ``tradeprep_build_approx``."""
+    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build_approx", DEFAULT.with_(cutoff_method="approx"))
+    return read_table(spark, "tradeprep_build_approx", build.FILTERED)
+
+
+def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the seven tables of a default build (database ``tradeprep_audit``)."""
+    return build.prepare_trades(spark, folder_sources(folder), "tradeprep_audit", DEFAULT)
+
+
+def prepare_trades_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw inputs as base tables, then run the four stages one at a
+    time on the stored tables of database ``tradeprep_tables``."""
+    names = build.TableNames(trading_base="nft_trades", metadata_base="nft_collection_meta", quotes_raw="eth_usd_daily_raw")
+    sources = folder_sources(folder)
+    build.load_trade_parts(spark, sources.trades, "tradeprep_tables", names.trading_base)
+    build.load_collection_metadata(spark, sources.metadata, "tradeprep_tables", names.metadata_base)
+    build.load_quotes(spark, sources.quotes, "tradeprep_tables", names.quotes_raw, fmt="parquet")
+    return build.run_stages_on_tables(spark, "tradeprep_tables", DEFAULT, names)
+
+
+def load_trade_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trade parts into ``tradeprep_loads.nft_trading_base``."""
+    build.load_trade_parts(spark, input_path(folder, TRADES), "tradeprep_loads")
+    return read_table(spark, "tradeprep_loads", build.TRADING_BASE)
+
+
+def load_collection_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the metadata file into ``tradeprep_loads.nft_metadata_base``."""
+    build.load_collection_metadata(spark, input_path(folder, METADATA), "tradeprep_loads")
+    return read_table(spark, "tradeprep_loads", build.METADATA_BASE)
+
+
+def write_partitioned_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the final trades partitioned by week and clustered by collection."""
+    return build.write_partitioned_trades(_final(spark, folder), "tradeprep_store", "nft_trading_usd_filtered_by_week")
