@@ -7,6 +7,8 @@ the build with default parameters and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tradeprep.plans.build import BuildSources
 from tradeprep.sources.files import preview_head
 from tradeprep.sources.inputs import METADATA, QUOTES, TRADES, input_path, read_inputs, read_metadata
 from tradeprep.sources.tables import read_table
+from tradeprep.streaming import trades as streams
 from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs, quantile_grid
 from tradeprep.operators.filters import collection_active_weeks as _active_weeks
 from tradeprep.operators.filters import keep_active_collections as _keep_active
@@ -266,3 +269,47 @@ def load_collection_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def write_partitioned_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Store the final trades partitioned by week and clustered by collection."""
     return build.write_partitioned_trades(_final(spark, folder), "tradeprep_store", "nft_trading_usd_filtered_by_week")
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
+    """Shared folder for the checkpoint, state and sink of one stream.
+
+    It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``),
+    else under the streaming checkpoint location or the warehouse, and is
+    named after the job and its input folder, so a rerun on the same input
+    resumes and a different input starts fresh.
+    """
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/tradeprep_streams/{name}_{tag}"
+
+
+def _trade_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_trades(spark, folder).schema
+    return streams.read_trade_stream(spark, folder, schema, file_glob=f"{TRADES}.parquet")
+
+
+def stream_convert_to_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Price the trade parts as a stream and append them to a Parquet sink."""
+    root = stream_state_root(spark, "convert_to_usd", folder)
+    return streams.stream_convert_to_usd(_trade_stream(spark, folder), _rates(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+
+
+def stream_collection_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Running trade counts, active weeks and latest trade per collection."""
+    root = stream_state_root(spark, "collection_activity", folder)
+    return streams.stream_collection_activity(_trade_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
+
+
+def stream_trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim the priced trade stream against moving per-collection cutoffs."""
+    root = stream_state_root(spark, "trim_price_outliers", folder)
+    priced = _convert(_trade_stream(spark, folder), _rates(spark, folder))
+    return streams.stream_trim_price_outliers(priced, f"{root}/sink", f"{root}/state", f"{root}/checkpoint")

@@ -259,6 +259,29 @@ def run_stages_on_tables(
     return read_table(spark, database, names.filtered)
 
 
+def prepare_trades_from_frames(
+    trades: DataFrame,
+    metadata: DataFrame,
+    quotes: DataFrame,
+    database: str,
+    config: BuildConfig = BuildConfig(),
+    names: TableNames = TableNames(),
+) -> DataFrame:
+    """The build on inputs that are already DataFrames rather than files.
+
+    The three frames are stored as the base tables, then the four derived
+    stages run on the stored tables.  Returns the row counts of the seven
+    tables.
+    """
+    spark = trades.sparkSession
+    check_identifier(database)
+    replace_table(trades, database, names.trading_base)
+    replace_table(metadata, database, names.metadata_base)
+    replace_table(quotes, database, names.quotes_raw)
+    run_stages_on_tables(spark, database, config, names)
+    return build_row_counts(spark, database, names)
+
+
 def write_partitioned_trades(
     final: DataFrame,
     database: str,
