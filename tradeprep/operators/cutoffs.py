@@ -75,15 +75,18 @@ def exact_cutoffs(
     accuracy: int = 1_000_000,
     broadcast_max_rows: int = 2_000_000,
     name: str = "local_p999",
+    band_margin: float | None = None,
 ) -> DataFrame:
     """Exact nearest-rank cutoff per collection: ``(collection, n_priced, <name>)``.
 
-    The result is materialised in the checkpoint folder, because the build
-    reads it more than once.
+    ``band_margin`` widens the sketch band on each side of the target
+    quantile (default ``2 / accuracy``, twice the sketch's rank error).  The
+    result is materialised in the checkpoint folder, because the build reads
+    it more than once.
     """
     vals = priced_values(trades, key, value)
     p = int(offset) / int(resolution)
-    margin = 2.0 / accuracy
+    margin = 2.0 / accuracy if band_margin is None else float(band_margin)
     band_q = [max(0.0, p - margin), min(1.0, p + margin)]
 
     summary = vals.groupBy("_key").agg(
@@ -119,9 +122,10 @@ def exact_cutoffs(
     missed = picked.where(F.col("_tag") != _INSIDE).select(F.col("_key").alias("_rk"))
     result = picked.where(F.col("_tag") == _INSIDE).select("_key", "_n", "_cutoff")
     if missed.limit(1).count() > 0:
-        missed_ranks = ranks.join(missed, "_rk", "left_semi")
+        missed = broadcast_if_small(missed, broadcast_max_rows)
+        missed_ranks = ranks.join(missed.select(F.col("_rk").alias("_mk")), F.col("_rk").eqNullSafe(F.col("_mk")), "left_semi")
         full = (
-            vals.join(F.broadcast(missed), vals["_key"].eqNullSafe(missed["_rk"]), "left_semi")
+            vals.join(missed, vals["_key"].eqNullSafe(missed["_rk"]), "left_semi")
             .groupBy("_key", F.col("_value").alias("_v"))
             .agg(F.count(F.lit(1)).alias("_c"))
             .withColumn("_tag", F.lit(_INSIDE))
