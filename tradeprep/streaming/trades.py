@@ -41,6 +41,7 @@ def read_trade_stream(
     """Trade parts under ``source_dir`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
@@ -81,7 +82,7 @@ def stream_convert_to_usd(
     )
     if run:
         _run_until_caught_up(writer)
-    return trades.sparkSession.read.parquet(sink_path)
+    return trades.sparkSession.read.schema(priced.schema).parquet(sink_path)
 
 
 def _replace_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
@@ -180,7 +181,7 @@ def stream_trim_price_outliers(
     writer = priced.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
     if run:
         _run_until_caught_up(writer)
-    return spark.read.parquet(sink_path).select(*[f"`{c}`" for c in columns])
+    return spark.read.schema(priced.schema).parquet(sink_path).select(*[f"`{c}`" for c in columns])
 
 
 def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
