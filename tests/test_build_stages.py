@@ -1,4 +1,4 @@
-"""The four build stages against their reference SQL on the sf0.01 tables."""
+"""The four build stages against their oracle SQL on the sf0.01 tables."""
 
 import pytest
 from oracle import assert_same_rows, duck
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stage_matches_reference_sql(spark, sf01, job, sql):
+def test_stage_matches_oracle_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), duck(sf01), sql)
 
 

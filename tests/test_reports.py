@@ -1,4 +1,4 @@
-"""Reports and the stored build against their reference SQL.
+"""Reports and the stored build against their oracle SQL.
 
 Each job runs on the sf0.01 tables and on the small copy with extra NULLs,
 repeated rows and repeated keys.
@@ -47,5 +47,5 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, folder, job, sql):
+def test_report_matches_oracle_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the four build stages.
+"""Oracle SQL (DuckDB dialect) for the four build stages.
 
 Each constant is one query over the raw tables ``nft_trades``,
 ``nft_collection_meta`` and ``eth_usd_daily_raw``, registered as views of

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over the raw tables.
+"""Oracle SQL (DuckDB dialect) for the reports, over the raw tables.
 
 Like ``build_sql``, these state each report in the plainest SQL, as the
 oracle the Spark jobs are tested against.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the trade streams."""
+"""Oracle SQL (DuckDB dialect) for the final state of the trade streams."""
 
 from tradeprep.operators.build_sql import USD_PRICED_TRADES
 
