@@ -13,7 +13,7 @@ from tradeprep.config import BuildConfig, check_identifier
 from tradeprep.operators.audit import InputSchemaError, check_input_schemas, require_input_schemas
 from tradeprep.plans import build
 from tradeprep.sources.files import read_parquet_file, read_parquet_tree, read_quote_csv
-from tradeprep.sources.tables import get_property, read_table, replace_table
+from tradeprep.sources.tables import read_stamp, read_table, replace_table
 
 
 def fresh_dir() -> str:
@@ -113,7 +113,7 @@ def test_build_is_repeatable_and_resumes_after_a_stop(spark, sf001):
     resumed = _counts(build.prepare_trades(spark, sources, "case_resume", resume=True))
     assert resumed == first
     assert sorted(map(tuple, read_table(spark, "case_resume", build.FILTERED).collect()), key=repr) == final_rows
-    assert get_property(spark, "case_resume", build.FILTERED, build.STAMP) is not None
+    assert read_stamp(spark, "case_resume", build.FILTERED) is not None
 
 
 def test_changed_parameters_make_tables_stale(spark, sf001):
@@ -139,3 +139,12 @@ def test_partitioned_write_replaces_and_keeps_columns(spark, sf001):
     assert second.count() == first.count() == final.count()
     parts = spark.sql("SHOW PARTITIONS case_layout.by_week").count()
     assert parts > 1
+
+
+def test_build_resumes_when_the_catalog_forgot_its_tables(spark, sf001):
+    sources = jobs.folder_sources(sf001)
+    first = _counts(build.prepare_trades(spark, sources, "case_forgot"))
+    for name in build.BUILD_ORDER:
+        spark.sql(f"DROP TABLE IF EXISTS case_forgot.{name}")
+    assert build.incomplete_stages(spark, "case_forgot", sources, BuildConfig(), build.TableNames()) == []
+    assert _counts(build.prepare_trades(spark, sources, "case_forgot", resume=True)) == first

@@ -16,8 +16,8 @@ are not recomputed from the files by every later stage.
 
 Restart: after a table's write commits, the build stamps it with a
 fingerprint of the parameters, the input paths and the fingerprints of the
-tables it was built from.  A replaced table loses its stamp, so a table whose
-write was interrupted has none.  A resumed build walks the stages in order
+tables it was built from.  Replacing a table clears its stamp first, so a
+table whose write was interrupted has none.  A resumed build walks the stages in order
 and rebuilds every stage whose stamp is missing or differs; the others are
 kept.  Every table therefore ends complete, once, and consistent with its
 inputs.
@@ -36,7 +36,7 @@ from tradeprep.operators.cutoffs import price_cutoffs
 from tradeprep.operators.filters import keep_active_collections, trim_price_outliers
 from tradeprep.operators.rates import convert_to_usd, normalize_rates
 from tradeprep.sources.files import read_parquet_file, read_parquet_tree, read_quote_csv
-from tradeprep.sources.tables import get_property, read_table, replace_table, table_exists
+from tradeprep.sources.tables import read_stamp, read_table, replace_table
 
 TRADING_BASE = "nft_trading_base"
 METADATA_BASE = "nft_metadata_base"
@@ -47,7 +47,6 @@ PREFILTER = "nft_trading_usd_prefilter"
 FILTERED = "nft_trading_usd_filtered"
 
 BUILD_ORDER = (TRADING_BASE, METADATA_BASE, QUOTES_RAW, RATES, TRADING_USD, PREFILTER, FILTERED)
-STAMP = "tradeprep_build_stamp"
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,7 @@ def _digest(*parts: str) -> str:
 def stage_rates(spark: SparkSession, database: str, config: BuildConfig, source: str, target: str, stamp: str | None = None) -> None:
     """``usd_eth_base`` from ``usd_eth_raw``, written in time order."""
     raw = read_table(spark, database, source)
-    replace_table(normalize_rates(raw, config.start, config.end), database, target, properties=_props(stamp))
+    replace_table(normalize_rates(raw, config.start, config.end), database, target, stamp=stamp)
 
 
 def stage_convert(
@@ -103,7 +102,7 @@ def stage_convert(
 ) -> None:
     """``nft_trading_usd`` from the base trades and the rate table."""
     out = convert_to_usd(read_table(spark, database, trades), read_table(spark, database, rates), broadcast_max_rows=config.broadcast_max_rows)
-    replace_table(out, database, target, properties=_props(stamp))
+    replace_table(out, database, target, stamp=stamp)
 
 
 def stage_trim(spark: SparkSession, database: str, config: BuildConfig, source: str, target: str, stamp: str | None = None) -> None:
@@ -112,18 +111,14 @@ def stage_trim(spark: SparkSession, database: str, config: BuildConfig, source:
     priced = read_table(spark, database, source)
     cut = price_cutoffs(priced, config)
     out = trim_price_outliers(priced, cut, config.max_price_usd, broadcast_max_rows=config.broadcast_max_rows)
-    replace_table(out, database, target, properties=_props(stamp))
+    replace_table(out, database, target, stamp=stamp)
 
 
 def stage_keep_active(spark: SparkSession, database: str, config: BuildConfig, source: str, target: str, stamp: str | None = None) -> None:
     """``nft_trading_usd_filtered``: trades of collections active in enough weeks."""
     trimmed = read_table(spark, database, source)
     out = keep_active_collections(trimmed, config.min_active_weeks, broadcast_max_rows=config.broadcast_max_rows)
-    replace_table(out, database, target, properties=_props(stamp))
-
-
-def _props(stamp: str | None) -> dict[str, str] | None:
-    return {STAMP: stamp} if stamp else None
+    replace_table(out, database, target, stamp=stamp)
 
 
 # --- loads ------------------------------------------------------------------
@@ -131,12 +126,12 @@ def _props(stamp: str | None) -> dict[str, str] | None:
 
 def load_trade_parts(spark: SparkSession, path: str, database: str, target: str = TRADING_BASE, stamp: str | None = None) -> None:
     """Replace the base trade table with every Parquet part under ``path``."""
-    replace_table(read_parquet_tree(spark, path), database, target, properties=_props(stamp))
+    replace_table(read_parquet_tree(spark, path), database, target, stamp=stamp)
 
 
 def load_collection_metadata(spark: SparkSession, path: str, database: str, target: str = METADATA_BASE, stamp: str | None = None) -> None:
     """Replace the base metadata table with the metadata Parquet file."""
-    replace_table(read_parquet_file(spark, path), database, target, properties=_props(stamp))
+    replace_table(read_parquet_file(spark, path), database, target, stamp=stamp)
 
 
 def load_quotes(
@@ -145,7 +140,7 @@ def load_quotes(
     """Replace the raw quote table with the quote export (CSV with a header
     row and inferred types, or a Parquet copy)."""
     df = read_quote_csv(spark, path) if fmt == "csv" else spark.read.parquet(path)
-    replace_table(df, database, target, properties=_props(stamp))
+    replace_table(df, database, target, stamp=stamp)
 
 
 # --- the whole build --------------------------------------------------------
@@ -183,7 +178,7 @@ def incomplete_stages(spark: SparkSession, database: str, sources: BuildSources,
     upstream = _upstream(names)
     out: list[str] = []
     for name in names.in_order():
-        current = get_property(spark, database, name, STAMP) if table_exists(spark, database, name) else None
+        current = read_stamp(spark, database, name)
         if current != stamps[name] or any(u in out for u in upstream[name]):
             out.append(name)
     return out

@@ -1,7 +1,18 @@
 """Catalog tables: create the database, replace a table, read it back.
 
-Every write replaces a whole table.  Names are checked as plain identifiers
-and quoted, so a parameter cannot splice text into a statement.
+Tables are Parquet folders at ``<database location>/<table>``, registered in
+the catalog.  Every write replaces the whole folder through Spark's overwrite,
+so a table stays usable from a new session even when the catalog forgets it
+(as an in-memory catalog does): reading a table the catalog lacks registers it
+again from its folder.
+
+A table can carry a stamp, a small marker file written inside its folder
+after the data is committed.  Spark's overwrite clears the folder, stamp
+included, before writing, so an interrupted write never leaves a stamp
+behind.
+
+Names are checked as plain identifiers and quoted, so a parameter cannot
+splice text into a statement.
 """
 
 from __future__ import annotations
@@ -10,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeprep.config import check_identifier
 
+STAMP_FILE = "_tradeprep_stamp"
+
 
 def qualified(database: str, table: str) -> str:
     return f"`{check_identifier(database)}`.`{check_identifier(table)}`"
@@ -19,65 +32,98 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_identifier(database)}`")
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    ensure_database(spark, database)
+    root = spark.catalog.getDatabase(check_identifier(database)).locationUri.rstrip("/")
+    return f"{root}/{check_identifier(table)}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _has_data(spark: SparkSession, location: str) -> bool:
+    """Whether the folder holds any data file or partition folder."""
+    jvm = spark.sparkContext._jvm
+    fs, path = _fs(spark, location)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, "[!_.]*"))
+    return found is not None and len(found) > 0
+
+
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(f"{check_identifier(database)}.{check_identifier(table)}")
+    if spark.catalog.tableExists(f"{check_identifier(database)}.{check_identifier(table)}"):
+        return True
+    return _has_data(spark, table_location(spark, database, table))
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    name = f"{check_identifier(database)}.{check_identifier(table)}"
+    if not spark.catalog.tableExists(name):
+        location = table_location(spark, database, table)
+        if _has_data(spark, location):
+            spark.catalog.createTable(name, path=location, source="parquet")
+            if _is_partitioned(spark, location):
+                spark.catalog.recoverPartitions(name)
     return spark.table(qualified(database, table))
 
 
+def _is_partitioned(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    fs, path = _fs(spark, location)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, "*=*"))
+    return found is not None and len(found) > 0
+
+
 def replace_table(
     df: DataFrame,
     database: str,
     table: str,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
-    properties: dict[str, str] | None = None,
+    stamp: str | None = None,
 ) -> None:
     """Write ``df`` as ``database.table``, replacing any earlier content.
 
     ``partition_by`` lays the files out by those columns so that filters on
     them prune whole folders; ``sort_within`` clusters rows inside each file.
-    ``properties`` are stored on the table after the data is committed, so
-    they only exist on a table whose write finished.
+    ``stamp`` is written into the table folder once the data is committed.
     """
     spark = df.sparkSession
-    ensure_database(spark, database)
-    name = qualified(database, table)
+    location = table_location(spark, database, table)
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
-    writer = out.write.format("parquet").mode("overwrite")
+    writer = out.write.format("parquet").mode("overwrite").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    if properties:
-        set_properties(spark, database, table, properties)
+    writer.saveAsTable(qualified(database, table))
+    if stamp is not None:
+        write_stamp(spark, database, table, stamp)
 
 
-def set_properties(spark: SparkSession, database: str, table: str, properties: dict[str, str]) -> None:
-    pairs = ", ".join(f"'{check_identifier(k.replace('.', '_'))}' = '{_quote_value(v)}'" for k, v in properties.items())
-    spark.sql(f"ALTER TABLE {qualified(database, table)} SET TBLPROPERTIES ({pairs})")
+def write_stamp(spark: SparkSession, database: str, table: str, stamp: str) -> None:
+    fs, path = _fs(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}")
+    stream = fs.create(path, True)
+    try:
+        stream.write(bytearray(stamp.encode("utf-8")))
+    finally:
+        stream.close()
 
 
-def get_property(spark: SparkSession, database: str, table: str, key: str) -> str | None:
-    if not table_exists(spark, database, table):
+def read_stamp(spark: SparkSession, database: str, table: str) -> str | None:
+    """The stamp of a table whose write completed, or None."""
+    fs, path = _fs(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}")
+    if not fs.exists(path):
         return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
-    wanted = key.replace(".", "_")
-    for r in rows:
-        if r["key"] == wanted:
-            return r["value"]
-    return None
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
+    """Remove a table from the catalog; its folder stays until it is replaced."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
-
-
-def _quote_value(value: str) -> str:
-    text = str(value)
-    if "'" in text or "\\" in text:
-        raise ValueError(f"property value may not hold quotes or backslashes: {text!r}")
-    return text
