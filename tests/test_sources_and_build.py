@@ -55,12 +55,22 @@ def test_quote_csv_keeps_names_and_widens_the_epoch(spark):
     # Made-up quote export with a NULL value and a repeated day.
     with open(path, "w") as fh:
         fh.write("Date(UTC),UnixTimeStamp,Value\n7/30/2015,1438214400,0\n7/31/2015,1438300800,\n7/31/2015,1438300800,2.5\n")
-    df = read_quote_csv(spark, path)
+    df = read_quote_csv(spark, path, time_column="UnixTimeStamp", value_column="Value")
     assert df.columns == ["Date(UTC)", "UnixTimeStamp", "Value"]
     assert dict(df.dtypes)["UnixTimeStamp"] == "bigint"
     assert [r["Value"] for r in df.collect()] == [0.0, None, 2.5]
 
 
+def test_whole_number_quotes_load_as_doubles(spark):
+    path = os.path.join(fresh_dir(), "quotes.csv")
+    # Made-up quote export whose values are all whole numbers.
+    with open(path, "w") as fh:
+        fh.write("date_utc,unix_time,usd_value\n8/7/2015,1438905600,3\n8/8/2015,1438992000,1\n")
+    df = read_quote_csv(spark, path)
+    assert df.dtypes == [("date_utc", "string"), ("unix_time", "bigint"), ("usd_value", "double")]
+    assert [r["usd_value"] for r in df.collect()] == [3.0, 1.0]
+
+
 def test_input_schema_check_stops_a_bad_build(spark, sf001):
     trades = spark.read.parquet(os.path.join(sf001, "nft_trades.parquet")).drop("week_start")
     quotes = spark.read.parquet(os.path.join(sf001, "eth_usd_daily_raw.parquet"))

@@ -64,33 +64,32 @@ def read_parquet_tree(spark: SparkSession, path: str, schema: StructType | None
     return reader.parquet(path)
 
 
-def read_quote_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_quote_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    time_column: str = "unix_time",
+    value_column: str = "usd_value",
+) -> DataFrame:
     """Load the quote CSV with one header row and inferred types.
 
     Inference may pick a 32-bit integer for the epoch column and an integer
-    for whole-number quotes, so integral columns are widened to ``bigint``
-    and numeric columns that are not integral stay doubles.  Header names are
-    kept exactly as written.
+    for a file of whole-number quotes, so an integral epoch is widened to
+    ``bigint`` and a numeric quote becomes ``double``.  A quote column
+    inferred as text is left as text, so that a malformed quote fails later,
+    where it is used.  Header names are kept exactly as written.
     """
     reader = spark.read.option("header", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
-    return df.select(
-        *[
-            F.col(f"`{f.name}`").cast("bigint").alias(f.name) if isinstance(f.dataType, IntegralType) else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
-
-
-def quote_columns_as_double(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cast the named numeric columns to double, leaving other columns alone."""
     out = []
     for f in df.schema.fields:
-        if f.name in columns and isinstance(f.dataType, NumericType):
-            out.append(F.col(f"`{f.name}`").cast("double").alias(f.name))
-        else:
-            out.append(F.col(f"`{f.name}`"))
+        col = F.col(f"`{f.name}`")
+        if f.name == time_column and isinstance(f.dataType, IntegralType):
+            col = col.cast("bigint")
+        elif f.name == value_column and isinstance(f.dataType, NumericType):
+            col = col.cast("double")
+        out.append(col.alias(f.name))
     return df.select(*out)
 
 
