@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, quantile_grid
+from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, exact_quantiles, quantile_grid
 
 SCHEMA = StructType([StructField("collection", StringType()), StructField("price_usd", DoubleType())])
 
@@ -106,3 +106,19 @@ def test_grid_bounds_and_order(frame, rows):
             target = max(1, -(-n * i // 100))
             lo, hi = _rank_window(vals, v)
             assert lo - e <= target <= hi + e
+
+
+def test_several_offsets_in_one_pass(frame, rows):
+    offsets = {"q0": 0, "q500": 500, "q990": 990, "q1000": 1000}
+    got = {r["collection"]: r for r in exact_quantiles(frame, offsets, 1000).collect()}
+    for name, k in offsets.items():
+        want = brute(rows, 1000, k)
+        assert {c: (r["n_priced"], r[name]) for c, r in got.items()} == {c: (n, v) for c, (n, v, _) in want.items()}
+
+
+def test_several_offsets_recover_from_missed_bands(frame, rows):
+    offsets = {"a": 10, "b": 999}
+    got = {r["collection"]: r for r in exact_quantiles(frame, offsets, 1000, accuracy=10, band_margin=0.0).collect()}
+    for name, k in offsets.items():
+        want = brute(rows, 1000, k)
+        assert {c: r[name] for c, r in got.items()} == {c: v for c, (_, v, _) in want.items()}

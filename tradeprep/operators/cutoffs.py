@@ -51,43 +51,54 @@ def target_rank(n: Column, resolution: int, offset: int) -> Column:
 
 
 def _pick_rank(counted: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Value holding rank ``_r`` in ``counted`` (``_key, _tag, _v, _c``).
+    """Value holding rank ``_r`` in ``counted`` (``_key, _j, _tag, _v, _c``).
 
-    Rows are ordered below-band first, then band values ascending, then the
-    above-band row; the picked row is the one whose running count first
-    reaches ``_r``.  ``_tag`` tells whether it lies inside the band.
+    Within each collection and offset ``_j``, rows are ordered below-band
+    first, then band values ascending, then the above-band row; the picked
+    row is the one whose running count first reaches ``_r``.  ``_tag`` tells
+    whether it lies inside the band.
     """
-    w = Window.partitionBy("_key").orderBy("_tag", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (
+        Window.partitionBy("_key", "_j")
+        .orderBy("_tag", "_v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     cum = counted.withColumn("_cum", F.sum("_c").over(w))
     return (
-        cum.join(ranks, cum["_key"].eqNullSafe(ranks["_rk"]))
+        cum.join(ranks, cum["_key"].eqNullSafe(ranks["_rk"]) & (cum["_j"] == ranks["_rj"]))
         .where((F.col("_cum") >= F.col("_r")) & ((F.col("_cum") - F.col("_c")) < F.col("_r")))
-        .select("_key", "_n", "_tag", F.col("_v").alias("_cutoff"))
+        .select("_key", "_j", "_n", "_tag", F.col("_v").alias("_cutoff"))
     )
 
 
-def exact_cutoffs(
+def exact_quantiles(
     trades: DataFrame,
+    offsets: dict[str, int],
     resolution: int = DEFAULT_QUANTILE_RESOLUTION,
-    offset: int = DEFAULT_QUANTILE_OFFSET,
     key: str = "collection",
     value: str = "price_usd",
     accuracy: int = 1_000_000,
     broadcast_max_rows: int = 2_000_000,
-    name: str = "local_p999",
     band_margin: float | None = None,
 ) -> DataFrame:
-    """Exact nearest-rank cutoff per collection: ``(collection, n_priced, <name>)``.
-
-    ``band_margin`` widens the sketch band on each side of the target
-    quantile (default ``2 / accuracy``, twice the sketch's rank error).  The
-    result is materialised in the checkpoint folder, because the build reads
-    it more than once.
+    """Exact nearest-rank values of several quantiles per collection at once.
+
+    ``offsets`` maps an output column name to its offset ``k`` out of
+    ``resolution``.  Returns ``(collection, n_priced, <one column per
+    name>)``, materialised in the checkpoint folder.  All quantiles share one
+    sketch pass and one band pass: each priced trade is tagged once per
+    offset, and the tags are counted together.  ``band_margin`` widens each
+    sketch band on both sides of its quantile (default ``2 / accuracy``,
+    twice the sketch's rank error).
     """
+    names = list(offsets)
+    ks = [int(offsets[n]) for n in names]
     vals = priced_values(trades, key, value)
-    p = int(offset) / int(resolution)
     margin = 2.0 / accuracy if band_margin is None else float(band_margin)
-    band_q = [max(0.0, p - margin), min(1.0, p + margin)]
+    band_q: list[float] = []
+    for k in ks:
+        p = k / int(resolution)
+        band_q += [max(0.0, p - margin), min(1.0, p + margin)]
 
     summary = vals.groupBy("_key").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -97,46 +108,89 @@ def exact_cutoffs(
         summary.select(
             F.col("_key").alias("_rk"),
             "_n",
-            target_rank(F.col("_n"), resolution, offset).alias("_r"),
-            F.col("_band")[0].alias("_lo"),
-            F.col("_band")[1].alias("_hi"),
+            *[target_rank(F.col("_n"), resolution, k).alias(f"_r{j}") for j, k in enumerate(ks)],
+            *[F.col("_band")[2 * j].alias(f"_lo{j}") for j in range(len(ks))],
+            *[F.col("_band")[2 * j + 1].alias(f"_hi{j}") for j in range(len(ks))],
+        )
+    )
+    bands = broadcast_if_small(summary.drop(*[f"_r{j}" for j in range(len(ks))], "_n"), broadcast_max_rows)
+
+    def tag(j: int) -> Column:
+        return (
+            F.when(F.col("_value") < F.col(f"_lo{j}"), _BELOW)
+            .when(F.col("_value") > F.col(f"_hi{j}"), _ABOVE)
+            .otherwise(_INSIDE)
+        )
+
+    per_offset = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(j).alias("_j"),
+                    tag(j).alias("_tag"),
+                    F.when(tag(j) == _INSIDE, F.col("_value")).alias("_v"),
+                )
+                for j in range(len(ks))
+            ]
         )
     )
-    bands = broadcast_if_small(summary, broadcast_max_rows)
-
-    tagged = vals.join(bands, vals["_key"].eqNullSafe(bands["_rk"])).select(
-        "_key",
-        F.when(F.col("_value") < F.col("_lo"), _BELOW)
-        .when(F.col("_value") > F.col("_hi"), _ABOVE)
-        .otherwise(_INSIDE)
-        .alias("_tag"),
-        "_value",
+    tagged = vals.join(bands, vals["_key"].eqNullSafe(bands["_rk"])).select("_key", per_offset.alias("_e"))
+    counted = tagged.groupBy("_key", F.col("_e._j").alias("_j"), F.col("_e._tag").alias("_tag"), F.col("_e._v").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    counted = tagged.groupBy(
-        "_key", "_tag", F.when(F.col("_tag") == _INSIDE, F.col("_value")).alias("_v")
-    ).agg(F.count(F.lit(1)).alias("_c"))
 
-    ranks = summary.select("_rk", "_n", "_r")
+    ranks = summary.select(
+        "_rk",
+        "_n",
+        F.explode(F.array(*[F.struct(F.lit(j).alias("_rj"), F.col(f"_r{j}").alias("_r")) for j in range(len(ks))])).alias("_e"),
+    ).select("_rk", "_n", "_e._rj", "_e._r")
+    ranks = materialize(ranks)
     picked = materialize(_pick_rank(counted, broadcast_if_small(ranks, broadcast_max_rows)))
 
-    missed = picked.where(F.col("_tag") != _INSIDE).select(F.col("_key").alias("_rk"))
-    result = picked.where(F.col("_tag") == _INSIDE).select("_key", "_n", "_cutoff")
+    result = picked.where(F.col("_tag") == _INSIDE).select("_key", "_j", "_n", "_cutoff")
+    missed = picked.where(F.col("_tag") != _INSIDE).select(F.col("_key").alias("_mk"), F.col("_j").alias("_mj"))
     if missed.limit(1).count() > 0:
         missed = broadcast_if_small(missed, broadcast_max_rows)
-        missed_ranks = ranks.join(missed.select(F.col("_rk").alias("_mk")), F.col("_rk").eqNullSafe(F.col("_mk")), "left_semi")
-        full = (
-            vals.join(missed, vals["_key"].eqNullSafe(missed["_rk"]), "left_semi")
+        missed_ranks = ranks.join(missed, ranks["_rk"].eqNullSafe(missed["_mk"]) & (ranks["_rj"] == missed["_mj"]), "left_semi")
+        missed_keys = missed.select("_mk").distinct()
+        values = (
+            vals.join(missed_keys, vals["_key"].eqNullSafe(missed_keys["_mk"]), "left_semi")
             .groupBy("_key", F.col("_value").alias("_v"))
             .agg(F.count(F.lit(1)).alias("_c"))
-            .withColumn("_tag", F.lit(_INSIDE))
         )
-        result = result.unionByName(_pick_rank(full, missed_ranks).select("_key", "_n", "_cutoff"))
-        result = materialize(result)
+        full = values.join(missed, values["_key"].eqNullSafe(missed["_mk"])).select(
+            "_key", F.col("_mj").alias("_j"), F.lit(_INSIDE).alias("_tag"), "_v", "_c"
+        )
+        result = result.unionByName(_pick_rank(full, missed_ranks).select("_key", "_j", "_n", "_cutoff"))
 
-    return result.select(
-        F.col("_key").alias(key),
-        F.col("_n").alias("n_priced"),
-        F.col("_cutoff").alias(name),
+    wide = result.groupBy("_key").agg(
+        F.max("_n").alias("n_priced"),
+        *[F.max(F.when(F.col("_j") == j, F.col("_cutoff"))).alias(name) for j, name in enumerate(names)],
+    )
+    return materialize(wide.select(F.col("_key").alias(key), "n_priced", *names))
+
+
+def exact_cutoffs(
+    trades: DataFrame,
+    resolution: int = DEFAULT_QUANTILE_RESOLUTION,
+    offset: int = DEFAULT_QUANTILE_OFFSET,
+    key: str = "collection",
+    value: str = "price_usd",
+    accuracy: int = 1_000_000,
+    broadcast_max_rows: int = 2_000_000,
+    name: str = "local_p999",
+    band_margin: float | None = None,
+) -> DataFrame:
+    """Exact nearest-rank cutoff per collection: ``(collection, n_priced, <name>)``."""
+    return exact_quantiles(
+        trades,
+        {name: offset},
+        resolution,
+        key=key,
+        value=value,
+        accuracy=accuracy,
+        broadcast_max_rows=broadcast_max_rows,
+        band_margin=band_margin,
     )
 
 

@@ -1,11 +1,11 @@
 """Sensitivity of the trimmed and final row counts to the filter thresholds.
 
 Rather than rerunning the build once per combination, the sweep computes the
-exact cutoff of every collection once per quantile offset, flags each trade
-against every (offset, cap) pair in one pass, and reduces the flags per
-(collection, week) and then per collection.  The activity thresholds are then
-applied to the per-collection counts, so the whole grid costs one scan of the
-priced trades plus one cutoff computation per offset.
+exact cutoffs of every collection for all quantile offsets together, flags
+each trade against every (offset, cap) pair in one pass, and reduces the flags
+per (collection, week) and then per collection.  The activity thresholds are
+then applied to the per-collection counts, so the whole grid costs one scan of
+the priced trades plus one shared cutoff computation.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_QUANTILE_RESOLUTION
-from tradeprep.operators.cutoffs import exact_cutoffs
-from tradeprep.operators.sizing import broadcast_if_small, materialize
+from tradeprep.operators.cutoffs import exact_quantiles
+from tradeprep.operators.sizing import broadcast_if_small
 
 # Threshold grid of the sweep: quantile offsets out of 1000, USD price caps
 # and minimum numbers of active weeks.
@@ -35,12 +35,11 @@ def filter_threshold_sweep(
 ) -> DataFrame:
     """``(k, cap, min_weeks, n_trimmed, n_final, n_collections)`` for every
     combination of the three grids."""
-    cut = None
-    for k in offsets:
-        c = exact_cutoffs(priced, resolution, k, accuracy=accuracy, broadcast_max_rows=broadcast_max_rows, name=f"_cut_{k}")
-        c = c.where(F.col("collection").isNotNull()).select(F.col("collection").alias("_ck"), f"_cut_{k}")
-        cut = c if cut is None else cut.join(c, "_ck", "full")
-    cut = broadcast_if_small(materialize(cut), broadcast_max_rows)
+    cut = exact_quantiles(
+        priced, {f"_cut_{k}": k for k in offsets}, resolution, accuracy=accuracy, broadcast_max_rows=broadcast_max_rows
+    )
+    cut = cut.where(F.col("collection").isNotNull()).select(F.col("collection").alias("_ck"), *[f"_cut_{k}" for k in offsets])
+    cut = broadcast_if_small(cut, broadcast_max_rows)
 
     joined = priced.join(cut, priced["collection"] == cut["_ck"], "left")
     p = F.col("price_usd")
