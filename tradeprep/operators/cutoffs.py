@@ -85,7 +85,8 @@ def exact_quantiles(
 
     ``offsets`` maps an output column name to its offset ``k`` out of
     ``resolution``.  Returns ``(collection, n_priced, <one column per
-    name>)``, materialised in the checkpoint folder.  All quantiles share one
+    name>)``, computed from per-key tables kept in the checkpoint folder, so
+    reading it again does not rescan the trades.  All quantiles share one
     sketch pass and one band pass: each priced trade is tagged once per
     offset, and the tags are counted together.  ``band_margin`` widens each
     sketch band on both sides of its quantile (default ``2 / accuracy``,
@@ -144,7 +145,6 @@ def exact_quantiles(
         "_n",
         F.explode(F.array(*[F.struct(F.lit(j).alias("_rj"), F.col(f"_r{j}").alias("_r")) for j in range(len(ks))])).alias("_e"),
     ).select("_rk", "_n", "_e._rj", "_e._r")
-    ranks = materialize(ranks)
     picked = materialize(_pick_rank(counted, broadcast_if_small(ranks, broadcast_max_rows)))
 
     result = picked.where(F.col("_tag") == _INSIDE).select("_key", "_j", "_n", "_cutoff")
@@ -167,7 +167,7 @@ def exact_quantiles(
         F.max("_n").alias("n_priced"),
         *[F.max(F.when(F.col("_j") == j, F.col("_cutoff"))).alias(name) for j, name in enumerate(names)],
     )
-    return materialize(wide.select(F.col("_key").alias(key), "n_priced", *names))
+    return wide.select(F.col("_key").alias(key), "n_priced", *names)
 
 
 def exact_cutoffs(
