@@ -96,13 +96,14 @@ def trade_rows():
     return rows
 
 
-def build(spark, trades_rows=None, quotes_rows=None):
+def build(spark, trades_rows=None, quotes_rows=None, broadcast_max_rows=2_000_000):
     quotes = spark.createDataFrame(quotes_rows or quote_rows(), QUOTE_SCHEMA)
     trades = spark.createDataFrame(trades_rows or trade_rows(), TRADE_SCHEMA)
     rates = normalize_rates(quotes)
     priced = convert_to_usd(trades, rates)
-    trimmed = trim_price_outliers(priced, exact_cutoffs(priced))
-    final = keep_active_collections(trimmed)
+    cut = exact_cutoffs(priced, broadcast_max_rows=broadcast_max_rows)
+    trimmed = trim_price_outliers(priced, cut, broadcast_max_rows=broadcast_max_rows)
+    final = keep_active_collections(trimmed, broadcast_max_rows=broadcast_max_rows)
     return rates, priced, trimmed, final
 
 
@@ -225,3 +226,10 @@ def test_partition_count_does_not_change_results(spark, stages):
         assert sorted(map(tuple, one[3].collect()), key=repr) == sorted(map(tuple, stages[3].collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_shuffle_joins_with_hot_collections_split_give_the_same_rows(spark, stages):
+    split = build(spark, broadcast_max_rows=0)
+    assert [s.count() for s in split[1:]] == [6059, 6050, 6023]
+    for got, want in zip(split[2:], stages[2:]):
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

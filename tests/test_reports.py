@@ -49,3 +49,24 @@ def folder(request, data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_oracle_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+def test_metadata_join_without_broadcast(spark, folder):
+    from tradeprep.operators.reports import attach_collection_metadata
+    from tradeprep.sources.inputs import read_metadata
+
+    df = attach_collection_metadata(jobs.keep_active_collections(spark, folder), read_metadata(spark, folder), broadcast_max_rows=0)
+    assert_same_rows(df, duck(folder), report_sql.FINAL_TRADES_WITH_METADATA)
+
+
+def test_sweep_and_removals_without_broadcast(spark, folder):
+    from tradeprep.operators.cutoffs import exact_cutoffs
+    from tradeprep.operators.reports import outlier_removal_report
+    from tradeprep.operators.sizing import materialize
+    from tradeprep.operators.sweep import filter_threshold_sweep
+
+    priced = materialize(jobs.convert_to_usd(spark, folder))
+    con = duck(folder)
+    assert_same_rows(filter_threshold_sweep(priced, broadcast_max_rows=0), con, report_sql.THRESHOLD_SWEEP)
+    removed = outlier_removal_report(priced, exact_cutoffs(priced, broadcast_max_rows=0), broadcast_max_rows=0)
+    assert_same_rows(removed, con, report_sql.OUTLIER_REMOVALS)

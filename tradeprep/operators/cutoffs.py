@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_QUANTILE_OFFSET, DEFAULT_QUANTILE_RESOLUTION
+from tradeprep.operators.joins import join_per_key
 from tradeprep.operators.sizing import broadcast_if_small, materialize
 
 CUTOFF_COLUMNS = ("collection", "n_priced", "local_p999")
@@ -114,7 +115,7 @@ def exact_quantiles(
             *[F.col("_band")[2 * j + 1].alias(f"_hi{j}") for j in range(len(ks))],
         )
     )
-    bands = broadcast_if_small(summary.drop(*[f"_r{j}" for j in range(len(ks))], "_n"), broadcast_max_rows)
+    bands = summary.drop(*[f"_r{j}" for j in range(len(ks))], "_n")
 
     def tag(j: int) -> Column:
         return (
@@ -135,7 +136,17 @@ def exact_quantiles(
             ]
         )
     )
-    tagged = vals.join(bands, vals["_key"].eqNullSafe(bands["_rk"])).select("_key", per_offset.alias("_e"))
+    tagged = join_per_key(
+        vals,
+        bands,
+        vals["_key"],
+        "_rk",
+        "inner",
+        broadcast_max_rows,
+        counts=summary.select("_rk", "_n"),
+        count_column="_n",
+        null_safe=True,
+    ).select("_key", per_offset.alias("_e"))
     counted = tagged.groupBy("_key", F.col("_e._j").alias("_j"), F.col("_e._tag").alias("_tag"), F.col("_e._v").alias("_v")).agg(
         F.count(F.lit(1)).alias("_c")
     )

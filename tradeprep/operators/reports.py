@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_END, DEFAULT_MAX_PRICE_USD, DEFAULT_START
 from tradeprep.functions.dates import epoch_to_utc_day, utc_day, utc_midnight_epoch, utc_week_start, week_start_monday
+from tradeprep.operators.joins import join_per_key
 from tradeprep.operators.sizing import broadcast_if_small
 
 TRADE_COLUMNS = (
@@ -284,12 +285,15 @@ def attach_collection_metadata(
 
     A left join on the lower-cased contract: trades without metadata keep
     NULL metadata columns, and a collection described twice gives its trades
-    twice.  The metadata table is broadcast only when its count is small.
+    twice.  The metadata table is broadcast only when its count is small;
+    otherwise the collections with the most trades are joined apart.
     """
     meta = _metadata_by_key(metadata).select("__meta_key", *[_c(c) for c in columns])
-    meta = broadcast_if_small(meta, broadcast_max_rows)
-    joined = final.join(meta, F.lower(final["collection"]) == meta["__meta_key"], "left")
-    return joined.select(*[final[f"`{c}`"] for c in final.columns], *[meta[f"`{c}`"] for c in columns])
+    per_key = final.groupBy(F.lower(final["collection"]).alias("__meta_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = join_per_key(
+        final, meta, F.lower(final["collection"]), "__meta_key", "left", broadcast_max_rows, per_key, "_rows", "__meta_key"
+    )
+    return joined.select(*[final[f"`{c}`"] for c in final.columns], *[F.col(f"`{c}`") for c in columns])
 
 
 def metadata_coverage(final: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -317,11 +321,12 @@ def outlier_removal_report(
     broadcast_max_rows: int = 2_000_000,
 ) -> DataFrame:
     """Every trade the trimming removes, with its cutoff and the reason."""
-    cut = cutoffs.where(F.col("collection").isNotNull()).select(
-        F.col("collection").alias("__cut_key"), F.col("local_p999").alias("__cut")
+    named = cutoffs.where(F.col("collection").isNotNull())
+    cut = named.select(F.col("collection").alias("__cut_key"), F.col("local_p999").alias("__cut"))
+    counts = named.select(F.col("collection").alias("__cut_key"), "n_priced")
+    joined = join_per_key(
+        priced, cut, priced["collection"], "__cut_key", "left", broadcast_max_rows, counts, "n_priced", "__cut_key"
     )
-    cut = broadcast_if_small(cut, broadcast_max_rows)
-    joined = priced.join(cut, priced["collection"] == cut["__cut_key"], "left")
     p = F.col("price_usd")
     cutoff = F.col("__cut")
     over_cap = p > F.lit(float(max_price_usd))

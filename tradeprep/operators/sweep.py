@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_QUANTILE_RESOLUTION
 from tradeprep.operators.cutoffs import exact_quantiles
-from tradeprep.operators.sizing import broadcast_if_small
+from tradeprep.operators.joins import join_per_key
 
 # Threshold grid of the sweep: quantile offsets out of 1000, USD price caps
 # and minimum numbers of active weeks.
@@ -38,10 +38,10 @@ def filter_threshold_sweep(
     cut = exact_quantiles(
         priced, {f"_cut_{k}": k for k in offsets}, resolution, accuracy=accuracy, broadcast_max_rows=broadcast_max_rows
     )
-    cut = cut.where(F.col("collection").isNotNull()).select(F.col("collection").alias("_ck"), *[f"_cut_{k}" for k in offsets])
-    cut = broadcast_if_small(cut, broadcast_max_rows)
-
-    joined = priced.join(cut, priced["collection"] == cut["_ck"], "left")
+    named = cut.where(F.col("collection").isNotNull())
+    counts = named.select(F.col("collection").alias("_ck"), "n_priced")
+    cut = named.select(F.col("collection").alias("_ck"), *[f"_cut_{k}" for k in offsets])
+    joined = join_per_key(priced, cut, priced["collection"], "_ck", "left", broadcast_max_rows, counts, "n_priced", "_ck")
     p = F.col("price_usd")
     combos = [(k, i) for k in offsets for i in range(len(caps))]
 
