@@ -28,7 +28,7 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _checks_as_rows(one_row: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
+def _counts_as_rows(one_row: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
     """Turn a one-row aggregate with one column per check into one row per check."""
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
     return one_row.selectExpr(f"stack({len(names)}, {pairs}) AS (`{label}`, `{value}`)").select(
@@ -220,8 +220,8 @@ def trade_quality_report(trades: DataFrame, time_column: str = "timestamp") -> D
         "null_timestamp", "null_week_start", "week_start_not_monday", "week_start_mismatch", "null_collection",
         "null_price", "zero_price", "negative_price", "null_fee", "fee_above_price", "repeated_row", "conflicting_event",
     ]
-    return _checks_as_rows(row_checks, names[:10], "check", "n_rows").unionByName(
-        _checks_as_rows(group_checks, names[10:], "check", "n_rows")
+    return _counts_as_rows(row_checks, names[:10], "check", "n_rows").unionByName(
+        _counts_as_rows(group_checks, names[10:], "check", "n_rows")
     )
 
 
@@ -260,10 +260,10 @@ def metadata_quality_report(metadata: DataFrame, trades: DataFrame) -> DataFrame
         "traded_without_metadata", "metadata_without_trades",
     ]
     parts = [
-        _checks_as_rows(dup, names[:1], "check", "n"),
-        _checks_as_rows(row_checks, names[1:5], "check", "n"),
-        _checks_as_rows(traded_without, names[5:6], "check", "n"),
-        _checks_as_rows(without_trades, names[6:], "check", "n"),
+        _counts_as_rows(dup, names[:1], "check", "n"),
+        _counts_as_rows(row_checks, names[1:5], "check", "n"),
+        _counts_as_rows(traded_without, names[5:6], "check", "n"),
+        _counts_as_rows(without_trades, names[6:], "check", "n"),
     ]
     out = parts[0]
     for part in parts[1:]:
