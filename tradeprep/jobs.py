@@ -211,6 +211,16 @@ def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.metadata_coverage(_final(spark, folder), read_metadata(spark, folder))
 
 
+def collection_lifespan(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last week, active share of the span, trades and volume per final collection."""
+    return reports.collection_lifespan(_final(spark, folder))
+
+
+def weekly_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each marketplace's share of weekly USD volume in the final trades."""
+    return reports.weekly_market_share(_final(spark, folder))
+
+
 def filter_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed and final counts over a grid of quantile, cap and activity thresholds."""
     return filter_sweep(materialize(_priced(spark, folder)))

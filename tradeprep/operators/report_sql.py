@@ -255,3 +255,20 @@ SELECT 'usd_eth_base', count(*) FROM rates UNION ALL
 SELECT 'nft_trading_usd', count(*) FROM priced UNION ALL
 SELECT 'nft_trading_usd_prefilter', count(*) FROM trimmed UNION ALL
 SELECT 'nft_trading_usd_filtered', count(*) FROM final"""
+
+COLLECTION_LIFESPAN = f"""
+WITH {FINAL_CTE}
+SELECT collection, min(week_start) AS first_week, max(week_start) AS last_week,
+       count(DISTINCT week_start) AS active_weeks,
+       CAST((max(week_start) - min(week_start)) // 7 + 1 AS BIGINT) AS span_weeks,
+       count(DISTINCT week_start) / CAST((max(week_start) - min(week_start)) // 7 + 1 AS BIGINT) AS active_share,
+       count(*) AS n_trades, sum(price_usd) AS volume_usd
+FROM final GROUP BY collection"""
+
+WEEKLY_MARKET_SHARE = f"""
+WITH {FINAL_CTE},
+per AS (SELECT week_start, market, count(*) AS n_trades, sum(price_usd) AS volume_usd FROM final GROUP BY week_start, market)
+SELECT week_start, market, n_trades, volume_usd,
+       CASE WHEN sum(volume_usd) OVER (PARTITION BY week_start) <> 0
+            THEN volume_usd / sum(volume_usd) OVER (PARTITION BY week_start) END AS volume_share
+FROM per"""

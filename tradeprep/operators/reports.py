@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_END, DEFAULT_MAX_PRICE_USD, DEFAULT_START
@@ -387,3 +387,51 @@ def weekly_market_activity(final: DataFrame) -> DataFrame:
         F.sum("price_usd").alias("volume_usd"),
         F.count_distinct("collection").alias("n_collections"),
     )
+
+
+def collection_lifespan(final: DataFrame) -> DataFrame:
+    """Per final collection: first and last stored week, active weeks, the
+    span in weeks from first to last, the share of that span it traded in,
+    and its trades and USD volume.
+
+    Shows how the activity rule shapes the panel: a collection with eight
+    active weeks may span eight weeks or eight years.
+    """
+    per = final.groupBy("collection").agg(
+        F.min("week_start").alias("first_week"),
+        F.max("week_start").alias("last_week"),
+        F.count_distinct("week_start").alias("active_weeks"),
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("price_usd").alias("volume_usd"),
+    )
+    span = (F.floor(F.datediff("last_week", "first_week") / 7) + 1).cast("bigint")
+    return per.select(
+        "collection",
+        "first_week",
+        "last_week",
+        "active_weeks",
+        span.alias("span_weeks"),
+        (F.col("active_weeks") / span).alias("active_share"),
+        "n_trades",
+        "volume_usd",
+    )
+
+
+def weekly_market_share(final: DataFrame) -> DataFrame:
+    """Each marketplace's share of the USD volume of every week.
+
+    The trades are first reduced to one row per (week, market); the share is
+    a window over those few rows per week.  A week whose total volume is zero
+    or missing has NULL shares.
+    """
+    per = final.groupBy("week_start", "market").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("price_usd").alias("volume_usd")
+    )
+    total = F.sum("volume_usd").over(Window.partitionBy("week_start"))
+    return per.select(
+        "week_start",
+        "market",
+        "n_trades",
+        "volume_usd",
+        F.when(total != 0, F.col("volume_usd") / total).alias("volume_share"),
+    )
