@@ -284,20 +284,28 @@ def write_partitioned_trades(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ----------------------------------------------------------------
 
 
+# Version of the streaming checkpoint and state layout; a change that makes
+# old state unreadable moves to a new value, and with it to fresh folders.
+STREAM_STATE_VERSION = "1"
+
+
 def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
     """Shared folder for the checkpoint, state and sink of one stream.
 
     It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``),
     else under the streaming checkpoint location or the warehouse, and is
-    named after the job and its input folder, so a rerun on the same input
-    resumes and a different input starts fresh.
+    named after the job, its input folder, the input schema and the state
+    layout version, so a rerun on the same input resumes and anything else
+    starts fresh.
     """
     base = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
         or spark.conf.get("spark.sql.warehouse.dir")
     )
-    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    schema = read_trades(spark, folder).schema.simpleString()
+    key = "|".join((folder.rstrip("/"), schema, STREAM_STATE_VERSION))
+    tag = hashlib.sha256(key.encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/tradeprep_streams/{name}_{tag}"
 
 
