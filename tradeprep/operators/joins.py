@@ -4,10 +4,12 @@ A per-collection table (cutoffs, active collections, metadata) has at most a
 few rows per key.  When it is small it is broadcast, so the trades are never
 shuffled.  When it is too large to broadcast, a plain shuffle join would send
 all trades of one hot collection to one task.  ``join_per_key`` then splits
-the join: keys holding more than ``hot_share`` of all rows are listed (at
-most ``1 / hot_share`` of them can qualify, so the list is bounded), their
+the join: keys holding more rows than an average shuffle partition (the total
+divided by ``spark.sql.shuffle.partitions``) are listed -- there can be no
+more of them than there are partitions, so the list is bounded -- their
 trades are joined against a broadcast of just their per-key rows, and only
-the remaining trades go through the shuffle join, where no key dominates.
+the remaining trades go through the shuffle join, where no key holds more
+than one partition's share.
 """
 
 from __future__ import annotations
@@ -17,14 +19,20 @@ from pyspark.sql import functions as F
 
 from tradeprep.operators.sizing import materialize
 
-DEFAULT_HOT_SHARE = 1e-3
 
+def hot_share(df: DataFrame) -> float:
+    """Share of all rows that one shuffle partition holds on average."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 1.0 / max(1, partitions)
 
-def hot_keys(counts: DataFrame, key: str, count: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Non-NULL keys of ``counts`` whose ``count`` exceeds ``hot_share`` of
-    the total; at most ``1 / hot_share`` keys, so small by construction."""
+
+def hot_keys(counts: DataFrame, key: str, count: str, share: float | None = None) -> DataFrame:
+    """Non-NULL keys of ``counts`` whose ``count`` exceeds ``share`` of the
+    total (default: one shuffle partition's share); at most ``1 / share``
+    keys qualify, so the result is small by construction."""
+    share = hot_share(counts) if share is None else share
     total = counts.agg(F.sum(F.col(f"`{count}`")).alias("t")).first()["t"] or 0
-    threshold = float(total) * float(hot_share)
+    threshold = float(total) * float(share)
     hot = counts.where(F.col(f"`{key}`").isNotNull() & (F.col(f"`{count}`") > F.lit(threshold)))
     return materialize(hot.select(F.col(f"`{key}`").alias("__hot_key")))
 
