@@ -128,3 +128,15 @@ def test_exact_cutoffs_without_broadcasts_split_hot_collections(frame, rows):
     want = brute(rows, 1000, 999)
     got = exact_cutoffs(frame, 1000, 999, broadcast_max_rows=0).collect()
     assert {r["collection"]: (r["n_priced"], r["local_p999"]) for r in got} == {c: (n, v) for c, (n, v, _) in want.items()}
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_refinement_passes_keep_the_result_exact(frame, rows, accuracy):
+    offsets = {"q5": 5, "q999": 999}
+    got = {
+        r["collection"]: r
+        for r in exact_quantiles(frame, offsets, 1000, accuracy=accuracy, max_band_rows=10, max_refinements=3).collect()
+    }
+    for name, k in offsets.items():
+        want = brute(rows, 1000, k)
+        assert {c: r[name] for c, r in got.items()} == {c: v for c, (_, v, _) in want.items()}

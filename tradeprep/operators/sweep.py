@@ -30,7 +30,7 @@ def filter_threshold_sweep(
     caps: tuple[float, ...] = SWEEP_CAPS,
     min_weeks: tuple[int, ...] = SWEEP_MIN_WEEKS,
     resolution: int = DEFAULT_QUANTILE_RESOLUTION,
-    accuracy: int = 1_000_000,
+    accuracy: int = 10_000,
     broadcast_max_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(k, cap, min_weeks, n_trimmed, n_final, n_collections)`` for every
