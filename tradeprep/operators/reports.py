@@ -107,6 +107,7 @@ def quote_quality_report(
     date_column: str = "date_utc",
     time_column: str = "unix_time",
     value_column: str = "usd_value",
+    broadcast_max_rows: int = 2_000_000,
 ) -> DataFrame:
     """One row per raw quote row and problem it has.
 
@@ -118,7 +119,7 @@ def quote_quality_report(
     seconds = _c(time_column).cast("bigint")
     day = epoch_to_utc_day(seconds)
     per_day = raw.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows_on_day"))
-    per_day = broadcast_if_small(per_day, 10_000_000)
+    per_day = broadcast_if_small(per_day, broadcast_max_rows)
     joined = raw.join(per_day, day.eqNullSafe(per_day["_day"]), "left")
     value = _c(value_column)
     text_day = F.try_to_date(_c(date_column), "M/d/yyyy")
