@@ -68,3 +68,20 @@ def test_approximate_build_equals_exact_below_a_million_rows(spark, sf01):
     # Each collection here has far fewer than 1,000,000 priced rows, so the
     # sketch's rank error n / 1,000,000 is below one rank and its cutoffs are exact.
     assert spark_rows(jobs.prepare_trades_approx(spark, sf01)) == spark_rows(jobs.prepare_trades(spark, sf01))
+
+
+NO_PYTHON_JOBS = [
+    jobs.normalize_rates, jobs.convert_to_usd, jobs.collection_price_cutoffs, jobs.collection_price_cutoffs_approx,
+    jobs.collection_price_quantile_grid, jobs.trim_price_outliers, jobs.keep_active_collections,
+    jobs.collection_active_weeks, jobs.trades_without_rate, jobs.week_start_mismatch, jobs.outlier_removal_report,
+    jobs.collection_stage_counts, jobs.quote_day_gaps, jobs.duplicate_quote_days, jobs.quote_quality_report,
+    jobs.trade_quality_report, jobs.metadata_quality_report, jobs.repeated_trade_rows, jobs.metadata_coverage,
+    jobs.attach_collection_metadata, jobs.weekly_collection_activity, jobs.weekly_market_activity,
+    jobs.filter_threshold_sweep, jobs.collection_lifespan, jobs.weekly_market_share,
+]
+
+
+def test_no_job_evaluates_python_per_row(spark, sf001):
+    for job in NO_PYTHON_JOBS:
+        text = plan(job(spark, sf001))
+        assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
