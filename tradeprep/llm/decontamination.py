@@ -18,18 +18,19 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeprep.llm.bitmaps import BITS, build_bitmap, in_bitmap
 from tradeprep.llm.shared import stored
 from tradeprep.llm.words import ALPHANUMERIC, Words, gram_hashes, pieces, split_words
 
 WINDOW, GRAM = 13, 8
 SPAN = WINDOW - GRAM + 1
-BITMAP_BITS = 1 << 25
 
 
 def winnow(grams: np.ndarray, span: int) -> np.ndarray:
@@ -55,27 +56,14 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 grams = gram_hashes(words.hash[a:b], GRAM if size == WINDOW else max(size, 1))
                 for at in range(a, b - size + 1) if size else ():
                     own = grams[at - a : at - a + SPAN] if size == WINDOW else grams
-                    rows.append((item, size, _window_text(words, at, size), int(own.min() % np.uint64(BITMAP_BITS))))
+                    rows.append((item, size, _window_text(words, at, size), int(own.min() % np.uint64(BITS))))
             columns = list(zip(*rows)) or [()] * 4
             kinds = [pa.int64(), pa.int32(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["item_id", "size", "window", "bit"])
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """The set bits of all windows; at most ``BITMAP_BITS`` bits reach the driver."""
-    place = F.col("bit") + 1  # Spark counts bitmap places and groups from 1
-    groups = windows.groupBy(F.bitmap_bucket_number(place).alias("group"))
-    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in groups.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
-        at = (row["group"] - 1) * 4096
-        bits[at : at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
-
-
 def _finder(bits: np.ndarray, short: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def known(hashes: np.ndarray) -> np.ndarray:
-        bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
-        return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+    known = partial(in_bitmap, bits)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits_type = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("window", pa.string())]))
@@ -119,7 +107,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     short = [r["size"] for r in windows.where(F.col("size") < WINDOW).select("size").distinct().collect()]
     found = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        _finder(_bitmap(windows), sorted(short)),
+        _finder(build_bitmap(windows, F.col("bit")), sorted(short)),
         "doc_id long, text_key long, n_words long, hits array<struct<start:int,size:int,window:string>>",
     )
     found = stored(found, "benchmark-hits")
