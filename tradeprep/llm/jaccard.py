@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.llm.bitmaps import BITS, build_bitmap, in_bitmap
 from tradeprep.llm.components import connected_components
-from tradeprep.llm.shared import stored
+from tradeprep.llm.shared import stored, with_text_key
 from tradeprep.llm.words import SPACED, gram_hashes, mix, pieces, split_words
 
 SHINGLE, SIMILARITY = 5, 80
@@ -293,7 +293,8 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document (``doc_id``, ``text``): ``text_key`` (hash of its text),
-    ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of its group."""
+    ``n_shingles``, ``component_id``, the smallest ``doc_id`` of its group, and
+    ``root``, a key of the group (null for texts without shingles)."""
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     described = stored(
         keyed.mapInArrow(_describe, "doc_id long, text_key long, set_id long, n_shingles long, signature binary, common binary"), "shingle-signatures"
@@ -331,9 +332,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = described.select("doc_id", "text_key", "set_id", "n_shingles").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     smallest = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", component, "root")
+
+
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group, that with the smallest ``doc_id``
+    (of several, the one with the smallest ``text_key``).  Texts without words all stay."""
+    found = stored(near_duplicates(docs), "groups").where("root is not null")
+    heads = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    heads = heads.groupBy("root").agg(F.min(F.struct("doc_id", "text_key", "rows")).alias("head")).select("root", "head.*")
+    own = found.groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    same = own["doc_id"].eqNullSafe(heads["doc_id"]) & (own["text_key"] == heads["text_key"]) & (own["root"] == heads["root"])
+    dropped = stored(own.join(heads, same, "left_anti").select("doc_id", "text_key"), "group-copies")
+    repeated = stored(heads.where("rows > 1").select("doc_id", "text_key"), "group-repeats")
+    once = with_text_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return with_text_key(docs, dropped.union(repeated), "left_anti").unionByName(once)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key")
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key", "root")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeprep.llm.shared import stored
+from tradeprep.llm.shared import stored, with_text_key
 
 BLOCK_WORDS = 128
 #: Rows ranked together by one window group.
@@ -127,6 +127,15 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     )
 
 
+def repeat_to_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` as often as the mix takes them: a document appears once for every
+    pass over its source that takes at least half of its words."""
+    taken = mix_documents(docs)[0].where("size > 0")
+    times = taken.withColumn("times", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int"))
+    times = times.groupBy("doc_id", "text_key").agg(F.max("times").alias("_times")).where("_times > 0")
+    return with_text_key(docs, stored(times, "mix-times"), "inner").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times")
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

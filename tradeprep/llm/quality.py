@@ -143,6 +143,11 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "qu
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField(column, T.DoubleType())]))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` that a model fitted on the labelled ones does not reject."""
+    return with_quality(docs, train(docs, labels), "_quality").where(F.col("_quality") >= KEEP_SCORE).drop("_quality")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learnt outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

@@ -1,10 +1,11 @@
-"""Tables written once to the folder that all executors share."""
+"""Tables in the folder that all executors share, and joins by document."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +29,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def with_text_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with ``decisions`` on ``doc_id`` (null equals null) and
+    ``text_key``, the hash of the text; further columns of ``decisions`` stay."""
+    decisions = decisions.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+    same = docs["doc_id"].eqNullSafe(decisions["_doc_id"]) & (F.xxhash64(docs["text"]) == decisions["_text_key"])
+    return docs.join(decisions, same, how).drop("_doc_id", "_text_key")
