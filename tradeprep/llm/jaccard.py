@@ -10,8 +10,8 @@ of the union or more; texts connected by links form a group.
 2.  Linked sets must share one of the first fifth of their shingles in that order.
     The rows of each shared shingle point to one of its sets.  These pairs are
     checked and joined into groups, which settles most copies with one pair each.
-3.  Only shingles that still join different groups are left.  The signatures of
-    their sets form a tree whose nodes hold the OR of the bitmaps below and the
+3.  Only shingles that still join different groups are left.  Their sets meet by
+    the smallest group of the shingle, and the signatures of those that meet form a tree whose nodes hold the OR of the bitmaps below and the
     range of sizes.  Going down two branches at a time, node pairs are dropped when
     even their largest possible overlap is too small, as are sets of one group.
 4.  What remains is checked shingle by shingle, and the groups are joined anew.
@@ -193,7 +193,7 @@ class SignatureTree:
 
 
 def _cell_pairs(ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, signatures: list[bytes]) -> Iterator[np.ndarray]:
-    """Pairs of one shingle's sets to check.  Signatures differ in length by size;
+    """Pairs of one family's sets to check.  Signatures differ in length by size;
     linked sets by one step at most, and the longer one is folded."""
     lengths = np.array([len(s) for s in signatures])
     trees: dict[int, SignatureTree] = {}
@@ -213,7 +213,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        cells = np.stack([table.column(c).to_numpy() for c in ("shingle", "one", "two")])
+        cells = np.stack([table.column(c).to_numpy() for c in ("family", "one", "two")])
         ids, sizes, groups = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "root"))
         signatures = table.column("signature").to_pylist()
         cuts = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
@@ -226,10 +226,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        cell = [batch.column(c).to_numpy() for c in ("shingle", "one", "two")]
+        cell = [batch.column(c).to_numpy() for c in ("family", "one", "two")]
         same = np.all([c == c[-1] for c in cell], axis=0)
         last = len(same) - int(same[::-1].argmin()) if not same.all() else 0
-        if last or held and any(held[-1].column(c)[-1] != batch.column(c)[0] for c in ("shingle", "one", "two")):
+        if last or held and any(held[-1].column(c)[-1] != batch.column(c)[0] for c in ("family", "one", "two")):
             yield pairs(pa.Table.from_batches([*held, batch.slice(0, last)]))
             held = []
         held.append(batch.slice(last))
@@ -320,11 +320,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = grouped.where("root <> centre_root").select("shingle").distinct()
     left = grouped.join(apart, "shingle", "left_semi")
     members = stored(left.select("shingle", "set_id", "root").union(left.select("shingle", "centre", "centre_root")).distinct(), "shingle-members")
-    blocks = members.groupBy("shingle").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
+    # The shingles of one text family have the same smallest group, so their sets meet once, not once per shingle.
+    family = members.groupBy("shingle").agg(F.min("root").alias("family"))
+    members = stored(members.join(family, "shingle").select("family", "set_id", "root").distinct(), "shingle-families")
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = members.join(blocks, "shingle").withColumn("block", block).withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
-    cells = cells.select("shingle", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "set_id", "root")
-    cells = cells.join(sets.select("set_id", "n_shingles", "signature"), "set_id").repartition("shingle", "one", "two").sortWithinPartitions("shingle", "one", "two")
+    cells = members.join(blocks, "family").withColumn("block", block).withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cells = cells.select("family", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "set_id", "root")
+    cells = cells.join(sets.select("set_id", "n_shingles", "signature"), "set_id").repartition("family", "one", "two").sortWithinPartitions("family", "one", "two")
     pairs = cells.mapInArrow(_compare, "a long, b long").distinct().join(checked, ["a", "b"], "left_anti")
     more = _links(keyed, sets, stored(pairs, "shingle-pairs"))
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
