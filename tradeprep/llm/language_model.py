@@ -38,7 +38,7 @@ from tradeprep.llm.labelled import fold
 from tradeprep.llm.shared import stored
 from tradeprep.llm.words import SPACED, gram_hashes, split_words
 
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 SMOOTHING = 1000.0
 #: Stands for the end of a text; no word hashes to it but by a chance of 2**-64.
 END = np.uint64(0x5DEECE66D1234567)
