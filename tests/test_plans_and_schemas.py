@@ -3,6 +3,8 @@
 from oracle import spark_rows
 
 from tradeprep import jobs
+from tradeprep.operators.rates import convert_to_usd, normalize_rates
+from tradeprep.sources.inputs import read_quotes, read_trades
 
 
 def plan(df) -> str:
@@ -10,25 +12,25 @@ def plan(df) -> str:
 
 
 def test_quote_window_reaches_the_scan(spark, sf01):
-    text = plan(jobs.normalize_rates(spark, sf01))
+    text = plan(normalize_rates(read_quotes(spark, sf01)))
     assert "PushedFilters: [IsNotNull(unix_time), GreaterThanOrEqual(unix_time," in text
     assert "ReadSchema: struct<unix_time:bigint,usd_value:double>" in text
 
 
 def test_pricing_broadcasts_the_rates(spark, sf01):
-    text = plan(jobs.convert_to_usd(spark, sf01))
+    text = plan(convert_to_usd(read_trades(spark, sf01), normalize_rates(read_quotes(spark, sf01))))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
 
 
 def test_trimming_applies_the_cap_before_the_join(spark, sf01):
-    text = plan(jobs.trim_price_outliers(spark, sf01))
+    text = plan(jobs._trimmed(spark, sf01))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "PushedFilters: [IsNotNull(price_eth), IsNotNull(timestamp)]" in text
 
 
 def test_activity_filter_is_a_broadcast_semi_join(spark, sf01):
-    text = plan(jobs.keep_active_collections(spark, sf01))
+    text = plan(jobs._final(spark, sf01))
     assert "LeftSemi" in text and "BroadcastHashJoin" in text
 
 

@@ -8,6 +8,8 @@ the build with default parameters and returns its result as a DataFrame.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from tradeprep.operators import audit, reports
 from tradeprep.operators.sweep import filter_threshold_sweep as filter_sweep
 from tradeprep.plans import build
 from tradeprep.plans.build import BuildSources
-from tradeprep.sources.files import preview_head
+from tradeprep.sources.files import input_fingerprint, preview_head
 from tradeprep.sources.inputs import METADATA, QUOTES, TRADES, input_path, read_inputs, read_metadata
-from tradeprep.sources.tables import read_table
+from tradeprep.sources.tables import qualified_path, read_table, read_text, replace_table, write_text
 from tradeprep.streaming import trades as streams
 from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs, quantile_grid
 from tradeprep.operators.filters import collection_active_weeks as _active_weeks
@@ -27,7 +29,6 @@ from tradeprep.operators.filters import keep_active_collections as _keep_active
 from tradeprep.operators.filters import trim_price_outliers as _trim
 from tradeprep.operators.rates import convert_to_usd as _convert
 from tradeprep.operators.rates import normalize_rates as _normalize
-from tradeprep.operators.sizing import materialize
 from tradeprep.sources.inputs import read_quotes, read_trades
 
 DEFAULT = BuildConfig()
@@ -48,18 +49,24 @@ def _trimmed(spark: SparkSession, folder: str, config: BuildConfig = DEFAULT) ->
 
 
 def _final(spark: SparkSession, folder: str, config: BuildConfig = DEFAULT) -> DataFrame:
-    trimmed = materialize(_trimmed(spark, folder, config))
+    trimmed = _trimmed(spark, folder, config)
     return _keep_active(trimmed, config.min_active_weeks, broadcast_max_rows=config.broadcast_max_rows)
 
 
+def _replaced(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` in database ``tradeprep_stages`` and read it back."""
+    replace_table(df, "tradeprep_stages", table)
+    return read_table(df.sparkSession, "tradeprep_stages", table)
+
+
 def normalize_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ETH/USD rates inside the default analysis window, in time order."""
-    return _rates(spark, folder)
+    return _replaced(_rates(spark, folder), build.RATES)
 
 
 def convert_to_usd(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade with the rate of its UTC day and its USD price and fee."""
-    return _priced(spark, folder)
+    return _replaced(_priced(spark, folder), build.TRADING_USD)
 
 
 def collection_price_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,22 +86,22 @@ def collection_price_quantile_grid(spark: SparkSession, folder: str) -> DataFram
 
 def trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Priced trades at or below their collection cutoff and the global cap."""
-    return _trimmed(spark, folder)
+    return _replaced(_trimmed(spark, folder), build.PREFILTER)
 
 
 def trim_price_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """As ``trim_price_outliers``, with sketch-based cutoffs."""
-    return _trimmed(spark, folder, DEFAULT.with_(cutoff_method="approx"))
+    return _replaced(_trimmed(spark, folder, DEFAULT.with_(cutoff_method="approx")), f"{build.PREFILTER}_approx")
 
 
 def collection_active_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct trading weeks per collection after trimming, with the activity flag."""
-    return _active_weeks(materialize(_trimmed(spark, folder)), DEFAULT.min_active_weeks)
+    return _active_weeks(_trimmed(spark, folder), DEFAULT.min_active_weeks)
 
 
 def keep_active_collections(spark: SparkSession, folder: str) -> DataFrame:
     """The final analysis-ready trades: trimmed trades of active collections."""
-    return _final(spark, folder)
+    return _replaced(_final(spark, folder), build.FILTERED)
 
 
 # --- reports on the raw inputs ------------------------------------------------
@@ -103,7 +110,7 @@ def keep_active_collections(spark: SparkSession, folder: str) -> DataFrame:
 def preview_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The five quote rows with the smallest epoch, ties by quote, NULL first."""
     quotes = read_quotes(spark, folder)
-    return preview_head(quotes, 5, order_by=[F.col("unix_time").asc(), F.col("usd_value").asc_nulls_first()])
+    return preview_head(quotes, 5, order_by=[F.col("unix_time").asc(), F.col("usd_value").asc_nulls_first(), F.col("date_utc").asc_nulls_first()])
 
 
 def quote_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,14 +180,14 @@ def trades_without_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_removal_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade removed by trimming, with its cutoff and the reason."""
-    priced = materialize(_priced(spark, folder))
+    priced = _priced(spark, folder)
     return reports.outlier_removal_report(priced, price_cutoffs(priced, DEFAULT), DEFAULT.max_price_usd)
 
 
 def _stages(spark: SparkSession, folder: str):
-    priced = materialize(_priced(spark, folder))
+    priced = _priced(spark, folder)
     cut = price_cutoffs(priced, DEFAULT)
-    trimmed = materialize(_trim(priced, cut, DEFAULT.max_price_usd))
+    trimmed = _trim(priced, cut, DEFAULT.max_price_usd)
     final = _keep_active(trimmed, DEFAULT.min_active_weeks)
     return priced, cut, trimmed, final
 
@@ -223,7 +230,7 @@ def weekly_market_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed and final counts over a grid of quantile, cap and activity thresholds."""
-    return filter_sweep(materialize(_priced(spark, folder)))
+    return filter_sweep(_priced(spark, folder))
 
 
 # --- the stored build -------------------------------------------------------
@@ -237,14 +244,14 @@ def folder_sources(folder: str) -> BuildSources:
 
 
 def prepare_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the seven tables in database ``tradeprep_build``; returns the final trades."""
-    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build", DEFAULT)
+    """Build the seven tables in database ``tradeprep_build``; prints their row counts and returns the final trades."""
+    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build", DEFAULT).show(truncate=False)
     return read_table(spark, "tradeprep_build", build.FILTERED)
 
 
 def prepare_trades_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The whole build with sketch-based cutoffs, in database ``tradeprep_build_approx``."""
-    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build_approx", DEFAULT.with_(cutoff_method="approx"))
+    build.prepare_trades(spark, folder_sources(folder), "tradeprep_build_approx", DEFAULT.with_(cutoff_method="approx")).show(truncate=False)
     return read_table(spark, "tradeprep_build_approx", build.FILTERED)
 
 
@@ -286,7 +293,10 @@ def write_partitioned_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 # Version of the streaming checkpoint and state layout; a change that makes
 # old state unreadable moves to a new value, and with it to fresh folders.
-STREAM_STATE_VERSION = "1"
+STREAM_STATE_VERSION = "2"
+
+# Trade parts read by one micro-batch.
+STREAM_FILES = 200
 
 
 def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
@@ -295,8 +305,9 @@ def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
     It lies under the cluster's checkpoint folder (``spark.checkpoint.dir``),
     else under the streaming checkpoint location or the warehouse, and is
     named after the job, its input folder, the input schema and the state
-    layout version, so a rerun on the same input resumes and anything else
-    starts fresh.
+    layout version.  Each folder lists the input files it was run on.  While all
+    of them are unchanged a rerun resumes there and reads only new files; when
+    one was replaced or removed, the stream starts afresh in the next folder.
     """
     base = (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -306,12 +317,21 @@ def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
     schema = read_trades(spark, folder).schema.simpleString()
     key = "|".join((folder.rstrip("/"), schema, STREAM_STATE_VERSION))
     tag = hashlib.sha256(key.encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/tradeprep_streams/{name}_{tag}"
+    files = input_fingerprint(spark, input_path(folder, TRADES))
+    for run in itertools.count():
+        root = f"{base.rstrip('/')}/tradeprep_streams/{name}_{tag}_{run}"
+        known = json.loads(read_text(spark, f"{root}/input_files.json") or "{}")
+        if known.items() <= files.items():
+            write_text(spark, f"{root}/input_files.json", json.dumps(files))
+            return root
 
 
 def _trade_stream(spark: SparkSession, folder: str) -> DataFrame:
-    schema = read_trades(spark, folder).schema
-    return streams.read_trade_stream(spark, folder, schema, file_glob=f"{TRADES}.parquet")
+    """The trade file, or every Parquet part under the trade folder, as a stream."""
+    schema, path = read_trades(spark, folder).schema, input_path(folder, TRADES)
+    if set(input_fingerprint(spark, path)) == {qualified_path(spark, path)}:
+        return streams.read_trade_stream(spark, folder, schema, file_glob=path.rsplit("/", 1)[-1])
+    return streams.read_trade_stream(spark, path, schema, max_files_per_trigger=STREAM_FILES)
 
 
 def stream_convert_to_usd(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,8 @@ def priced_values(trades: DataFrame, key: str = "collection", value: str = "pric
 def target_rank(n: Column, resolution: int, offset: int) -> Column:
     """``max(1, ceil(n * offset / resolution))`` in exact integer arithmetic."""
     r, k = int(resolution), int(offset)
-    return F.greatest(F.lit(1).cast("bigint"), ((n * F.lit(k) + F.lit(r - 1)) / F.lit(r)).cast("bigint"))
+    product = n * F.lit(k) + F.lit(r - 1)
+    return F.greatest(F.lit(1).cast("bigint"), F.call_function("div", product, F.lit(r)).cast("bigint"))
 
 
 def _pick_rank(counted: DataFrame, ranks: DataFrame) -> DataFrame:

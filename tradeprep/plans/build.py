@@ -15,17 +15,19 @@ its own table, so a stage never overwrites a table it reads and the trades
 are not recomputed from the files by every later stage.
 
 Restart: after a table's write commits, the build stamps it with a
-fingerprint of the parameters, the input paths and the fingerprints of the
-tables it was built from.  Replacing a table clears its stamp first, so a
-table whose write was interrupted has none.  A resumed build walks the stages in order
-and rebuilds every stage whose stamp is missing or differs; the others are
-kept.  Every table therefore ends complete, once, and consistent with its
-inputs.
+fingerprint of its parameters, of its input files (path, size and modification
+time) and of the stamps of the tables it was built from, followed by a number
+unique to the write.  Replacing a table clears its stamp first, so a table whose
+write was interrupted has none.  A resumed build walks the stages in order and
+rebuilds every stage whose stamp is missing or no longer fits, and a rewritten
+table changes what the stamps after it must be.  So new or replaced input files
+reach every table, also when an earlier rebuild stopped half way.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from tradeprep.operators.audit import require_input_schemas, row_count_audit
 from tradeprep.operators.cutoffs import price_cutoffs
 from tradeprep.operators.filters import keep_active_collections, trim_price_outliers
 from tradeprep.operators.rates import convert_to_usd, normalize_rates
-from tradeprep.sources.files import read_parquet_file, read_parquet_tree, read_quote_csv
+from tradeprep.sources.files import input_fingerprint, quote_columns, read_parquet_file, read_parquet_tree, read_quote_csv
 from tradeprep.sources.tables import read_stamp, read_table, replace_table
 
 TRADING_BASE = "nft_trading_base"
@@ -94,7 +96,7 @@ def _digest(*parts: str) -> str:
 def stage_rates(spark: SparkSession, database: str, config: BuildConfig, source: str, target: str, stamp: str | None = None) -> None:
     """``usd_eth_base`` from ``usd_eth_raw``, written in time order."""
     raw = read_table(spark, database, source)
-    replace_table(normalize_rates(raw, config.start, config.end), database, target, stamp=stamp)
+    replace_table(normalize_rates(raw, config.start, config.end, *quote_columns(raw)), database, target, stamp=stamp)
 
 
 def stage_convert(
@@ -146,17 +148,24 @@ def load_quotes(
 # --- the whole build --------------------------------------------------------
 
 
-def stage_stamps(sources: BuildSources, config: BuildConfig, names: TableNames) -> dict[str, str]:
-    """Fingerprint of every table: its inputs, parameters and upstream stamps."""
-    base = _digest("trades", sources.trades)
-    meta = _digest("metadata", sources.metadata)
-    raw = _digest("quotes", sources.quotes, sources.quotes_format)
-    rates = _digest("rates", raw, config.start.isoformat(), config.end.isoformat())
-    usd = _digest("usd", base, rates)
-    pre = _digest("prefilter", usd, config.fingerprint())
-    final = _digest("filtered", pre, str(int(config.min_active_weeks)))
-    stamps = (base, meta, raw, rates, usd, pre, final)
-    return dict(zip(names.in_order(), stamps))
+def _recipes(spark: SparkSession, sources: BuildSources, config: BuildConfig, names: TableNames) -> dict[str, str]:
+    """What each table is made from besides other tables: files and parameters."""
+    files = lambda path: repr(sorted(input_fingerprint(spark, path).items()))
+    recipes = (
+        _digest("trades", sources.trades, files(sources.trades)),
+        _digest("metadata", sources.metadata, files(sources.metadata)),
+        _digest("quotes", sources.quotes, sources.quotes_format, files(sources.quotes)),
+        _digest("rates", config.start.isoformat(), config.end.isoformat()),
+        "usd",
+        _digest("prefilter", config.fingerprint()),
+        _digest("filtered", str(int(config.min_active_weeks))),
+    )
+    return dict(zip(names.in_order(), recipes))
+
+
+def _due_stamp(spark: SparkSession, database: str, name: str, recipes: dict[str, str], names: TableNames) -> str:
+    """How the stamp of an up-to-date table begins, given the tables before it."""
+    return _digest(recipes[name], *(read_stamp(spark, database, up) or "" for up in _upstream(names)[name]))
 
 
 def _upstream(names: TableNames) -> dict[str, tuple[str, ...]]:
@@ -174,12 +183,11 @@ def _upstream(names: TableNames) -> dict[str, tuple[str, ...]]:
 def incomplete_stages(spark: SparkSession, database: str, sources: BuildSources, config: BuildConfig, names: TableNames) -> list[str]:
     """Tables that are missing, unstamped (interrupted) or stale, in build
     order, together with every table built from one of them."""
-    stamps = stage_stamps(sources, config, names)
-    upstream = _upstream(names)
+    recipes, upstream = _recipes(spark, sources, config, names), _upstream(names)
     out: list[str] = []
     for name in names.in_order():
-        current = read_stamp(spark, database, name)
-        if current != stamps[name] or any(u in out for u in upstream[name]):
+        current = read_stamp(spark, database, name) or ""
+        if any(u in out for u in upstream[name]) or current.split("-")[0] != _due_stamp(spark, database, name, recipes, names):
             out.append(name)
     return out
 
@@ -200,15 +208,19 @@ def prepare_trades(
     derived is written.
     """
     check_identifier(database)
-    stamps = stage_stamps(sources, config, names)
+    recipes = _recipes(spark, sources, config, names)
+
+    def stamp(name: str) -> str:
+        return f"{_due_stamp(spark, database, name, recipes, names)}-{uuid.uuid4().hex}"
+
     todo = set(incomplete_stages(spark, database, sources, config, names)) if resume else set(names.in_order())
 
     if names.trading_base in todo:
-        load_trade_parts(spark, sources.trades, database, names.trading_base, stamps[names.trading_base])
+        load_trade_parts(spark, sources.trades, database, names.trading_base, stamp(names.trading_base))
     if names.metadata_base in todo:
-        load_collection_metadata(spark, sources.metadata, database, names.metadata_base, stamps[names.metadata_base])
+        load_collection_metadata(spark, sources.metadata, database, names.metadata_base, stamp(names.metadata_base))
     if names.quotes_raw in todo:
-        load_quotes(spark, sources.quotes, database, names.quotes_raw, sources.quotes_format, stamps[names.quotes_raw])
+        load_quotes(spark, sources.quotes, database, names.quotes_raw, sources.quotes_format, stamp(names.quotes_raw))
 
     require_input_schemas(
         {
@@ -218,13 +230,13 @@ def prepare_trades(
     )
 
     if names.rates in todo:
-        stage_rates(spark, database, config, names.quotes_raw, names.rates, stamps[names.rates])
+        stage_rates(spark, database, config, names.quotes_raw, names.rates, stamp(names.rates))
     if names.trading_usd in todo:
-        stage_convert(spark, database, config, names.trading_base, names.rates, names.trading_usd, stamps[names.trading_usd])
+        stage_convert(spark, database, config, names.trading_base, names.rates, names.trading_usd, stamp(names.trading_usd))
     if names.prefilter in todo:
-        stage_trim(spark, database, config, names.trading_usd, names.prefilter, stamps[names.prefilter])
+        stage_trim(spark, database, config, names.trading_usd, names.prefilter, stamp(names.prefilter))
     if names.filtered in todo:
-        stage_keep_active(spark, database, config, names.prefilter, names.filtered, stamps[names.filtered])
+        stage_keep_active(spark, database, config, names.prefilter, names.filtered, stamp(names.filtered))
     return build_row_counts(spark, database, names)
 
 
@@ -286,14 +298,15 @@ def write_partitioned_trades(
 ) -> DataFrame:
     """Store the final trades partitioned by week and clustered by collection.
 
-    Rows are range-partitioned on (week, collection, transaction) so that each
+    Rows are range-partitioned on (week, collection, transaction if known) so that each
     task writes few partition folders and even one huge collection is split
     across tasks, then sorted by collection inside each file so that scans
     filtering on a collection skip most row groups.  Rerunning replaces the
     table.  Returns the stored table with the columns in their original order.
     """
     columns = final.columns
-    laid_out = final.repartitionByRange(partition_column, cluster_column, "tx_hash").sortWithinPartitions(
+    tail = [c for c in ("tx_hash",) if c in columns]
+    laid_out = final.repartitionByRange(partition_column, cluster_column, *tail).sortWithinPartitions(
         partition_column, cluster_column
     )
     replace_table(laid_out, database, table, partition_by=[partition_column])

@@ -15,6 +15,30 @@ GZIP_MAGIC = b"\x1f\x8b"
 PARQUET_MAGIC = b"PAR1"
 
 
+#: Header names of the epoch seconds and the quote, as exports write them.
+QUOTE_HEADERS = (("unix_time", "usd_value"), ("UnixTimeStamp", "Value"))
+
+
+def quote_columns(quotes: DataFrame) -> tuple[str, str]:
+    """Names of the epoch and quote columns of a raw quote table; the first
+    known pair when it has neither, so that the input check names it."""
+    return next((pair for pair in QUOTE_HEADERS if set(pair) <= set(quotes.columns)), QUOTE_HEADERS[0])
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every file under ``path``, by file."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        raise FileNotFoundError(f"input path does not exist: {path}")
+    files, found = fs.listFiles(root, True), {}
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
 def _first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
     """First ``n`` bytes of one file, read through Spark's Hadoop filesystem."""
     jvm = spark.sparkContext._jvm
@@ -68,8 +92,8 @@ def read_quote_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    time_column: str = "unix_time",
-    value_column: str = "usd_value",
+    time_column: str | None = None,
+    value_column: str | None = None,
 ) -> DataFrame:
     """Load the quote CSV with one header row and inferred types.
 
@@ -82,6 +106,8 @@ def read_quote_csv(
     reader = spark.read.option("header", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
+    known = quote_columns(df)
+    time_column, value_column = time_column or known[0], value_column or known[1]
     out = []
     for f in df.schema.fields:
         col = F.col(f"`{f.name}`")

@@ -103,27 +103,43 @@ def replace_table(
         write_stamp(spark, database, table, stamp)
 
 
-def write_stamp(spark: SparkSession, database: str, table: str, stamp: str) -> None:
-    fs, path = _fs(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}")
-    stream = fs.create(path, True)
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as file listings show it."""
+    fs, found = _fs(spark, path)
+    return fs.makeQualified(found).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace one small file on any file system that Spark knows."""
+    fs, target = _fs(spark, path)
+    stream = fs.create(target, True)
     try:
-        stream.write(bytearray(stamp.encode("utf-8")))
+        stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
 
 
-def read_stamp(spark: SparkSession, database: str, table: str) -> str | None:
-    """The stamp of a table whose write completed, or None."""
-    fs, path = _fs(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}")
-    if not fs.exists(path):
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small file, or None if there is none."""
+    fs, source = _fs(spark, path)
+    if not fs.exists(source):
         return None
-    stream = fs.open(path)
+    stream = fs.open(source)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
 
+def write_stamp(spark: SparkSession, database: str, table: str, stamp: str) -> None:
+    write_text(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}", stamp)
+
+
+def read_stamp(spark: SparkSession, database: str, table: str) -> str | None:
+    """The stamp of a table whose write completed, or None."""
+    return read_text(spark, f"{table_location(spark, database, table)}/{STAMP_FILE}")
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Remove a table from the catalog; its folder stays until it is replaced."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
