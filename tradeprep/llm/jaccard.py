@@ -305,8 +305,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     last = np.array([r["shingle"] for r in common], np.int64).view(np.uint64)
     sets = stored(described.where("set_id is not null").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("text_key", "n_shingles", "signature"))), "shingle-distinct")
 
-    first = keyed.select("text").mapInArrow(_prefixes(last), "shingle long, set_id long").withColumn("spot", F.xxhash64("shingle", "set_id"))
-    sorted_rows = first.repartition("shingle").sortWithinPartitions("shingle", "spot").select("shingle", "set_id")
+    first = keyed.select("text").mapInArrow(_prefixes(last), "shingle long, set_id long")
+    sorted_rows = first.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64("shingle", "set_id"))
     shared = stored(sorted_rows.mapInArrow(_point, "shingle long, set_id long, centre long"), "shingle-shared")
     ordered = (F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
     stars = _attach(shared.select(*ordered).distinct(), sets, signature=("one", "two"), n_shingles=("n", "m"))
