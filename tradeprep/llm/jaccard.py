@@ -4,16 +4,19 @@ Each text becomes the set of its distinct hashed ``SHINGLE``-word runs (a shorte
 text is one run).  Two texts link when their sets overlap by ``SIMILARITY`` percent
 of the union or more; texts connected by links form a group.
 
-1.  Every distinct set gets a bitmap signature of about four bits per shingle.
+1.  Every distinct set gets a bitmap signature of two to four bits per shingle.
     Shingles that many texts share are counted, so that they come last in the
     common order of shingles.
 2.  Linked sets must share one of the first fifth of their shingles in that order.
-    The rows of each shared shingle point to one of its sets.  These pairs are
-    checked and joined into groups, which settles most copies with one pair each.
+    The rows of each shared shingle point to one of its sets.  Pairs of these whose
+    sizes allow a link are checked and joined into groups, which settles most copies
+    with one pair each.
 3.  Only shingles that still join different groups are left.  Their sets meet by
-    the smallest group of the shingle, and the signatures of those that meet form a tree whose nodes hold the OR of the bitmaps below and the
-    range of sizes.  Going down two branches at a time, node pairs are dropped when
-    even their largest possible overlap is too small, as are sets of one group.
+    the smallest group of the shingle, unless none of another group is near in size.
+    The signatures of those that meet form a tree whose nodes hold the OR of the
+    bitmaps below and the range of sizes.  Going down two branches at a time, node
+    pairs are dropped when even their largest possible overlap is too small, as are
+    sets of one group.
 4.  What remains is checked shingle by shingle, and the groups are joined anew.
 
 No link between different texts is lost.  The frequency of shingles decides their
@@ -23,11 +26,12 @@ and link with nothing, not even each other.  Rows with equal texts are one group
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeprep.llm.bitmaps import BITS, build_bitmap, in_bitmap
@@ -40,6 +44,8 @@ SHINGLE, SIMILARITY = 5, 80
 COMMON_SHARE, COMMON_MOST = 0.002, 1 << 17
 #: Sets compared by one tree, and children of a node.
 TREE_SETS, FANOUT = 4096, 16
+#: Sizes of linked sets differ by less than this factor, so they lie in the same or adjoining bands of it.
+SIZE_BAND = 101 / SIMILARITY
 #: Pairs of sets compared at a time.
 PAIRS = 1 << 17
 
@@ -57,7 +63,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    bits = max(64, 1 << int(4 * len(shingles) - 1).bit_length())
+    bits = max(64, 1 << int(2 * len(shingles) - 1).bit_length())
     out = np.zeros(bits, np.uint8)
     out[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
     return np.packbits(out, bitorder="little").tobytes()
@@ -291,6 +297,16 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(_attach(pairs, whole, shingles=("one", "two")).mapInArrow(_check, "a long, b long"), "shingle-links")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """The size bands of each family that hold or adjoin sets of different groups,
+    and the number of ``blocks`` that the sets of all these bands are dealt to."""
+    bands = members.groupBy("family", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sets"))
+    reach = bands.select("family", F.explode(F.expr("sequence(band - 1, band + 1)")).alias("band"), "low", "high")
+    mixed = reach.groupBy("family", "band").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    total = F.sum("sets").over(Window.partitionBy("family"))  # a row per band, so a few dozen at most
+    return bands.join(mixed, ["family", "band"], "left_semi").select("family", "band", F.ceil(total / TREE_SETS).cast("int").alias("blocks"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document (``doc_id``, ``text``): ``text_key`` (hash of its text),
     ``n_shingles``, ``component_id``, the smallest ``doc_id`` of its group, and
@@ -309,7 +325,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sorted_rows = first.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64("shingle", "set_id"))
     shared = stored(sorted_rows.mapInArrow(_point, "shingle long, set_id long, centre long"), "shingle-shared")
     ordered = (F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
-    stars = _attach(shared.select(*ordered).distinct(), sets, signature=("one", "two"), n_shingles=("n", "m"))
+    # Sizes rule out most pairs, so the much longer signatures travel for the rest only.
+    stars = _attach(shared.select(*ordered).distinct(), sets, n_shingles=("n", "m")).where(f"100 * least(n, m) >= {SIMILARITY} * greatest(n, m)")
+    stars = _attach(stars, sets, signature=("one", "two"))
     checked = stored(stars.mapInArrow(_allowed, "a long, b long"), "shingle-stars")
     links = _links(keyed, sets, checked)
     roots = connected_components(links)
@@ -322,10 +340,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(left.select("shingle", "set_id", "root").union(left.select("shingle", "centre", "centre_root")).distinct(), "shingle-members")
     # The shingles of one text family have the same smallest group, so their sets meet once, not once per shingle.
     family = members.groupBy("shingle").agg(F.min("root").alias("family"))
-    members = stored(members.join(family, "shingle").select("family", "set_id", "root").distinct(), "shingle-families")
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
+    members = members.join(family, "shingle").select("family", "set_id", "root").distinct().join(sets.select("set_id", "n_shingles"), "set_id")
+    members = stored(members.withColumn("band", F.floor(F.log("n_shingles") / math.log(SIZE_BAND))).drop("n_shingles"), "shingle-families")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = members.join(blocks, "family").withColumn("block", block).withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cells = members.join(_blocks(members), ["family", "band"]).withColumn("block", block).withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
     cells = cells.select("family", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "set_id", "root")
     cells = cells.join(sets.select("set_id", "n_shingles", "signature"), "set_id").repartition("family", "one", "two").sortWithinPartitions("family", "one", "two")
     pairs = cells.mapInArrow(_compare, "a long, b long").distinct().join(checked, ["a", "b"], "left_anti")
