@@ -111,7 +111,8 @@ def _prefixes(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     most = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1
                     firsts.append(np.concatenate([shingles[~last], shingles[last]])[:most])
                     owners.append(np.full(most, own))
-                columns = [pa.array(np.concatenate(firsts).view(np.int64)), pa.array(np.concatenate(owners))]
+                # 48 bits are enough here: texts that meet by chance fail the later checks.
+                columns = [pa.array((np.concatenate(firsts) >> np.uint64(16)).view(np.int64)), pa.array(np.concatenate(owners))]
                 yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_id"])
 
     return prefixes
@@ -293,7 +294,8 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     text_bit = F.pmod(F.col("text_key"), F.lit(BITS))
     needed = build_bitmap(sets.join(ids, "set_id", "left_semi"), text_bit)
     whole = docs.mapInArrow(_whole_sets(needed), "set_id long, shingles binary").join(ids, "set_id", "left_semi")
-    whole = stored(whole.dropDuplicates(["set_id"]), "shingle-sets")
+    # Not stored: both joins below read the one shuffle that removes repeated sets.
+    whole = whole.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     return stored(_attach(pairs, whole, shingles=("one", "two")).mapInArrow(_check, "a long, b long"), "shingle-links")
 
 
