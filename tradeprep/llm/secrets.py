@@ -1,7 +1,10 @@
 """Find secrets in texts and drop false findings with a random forest.
 
-Candidates are runs of 16 or more key-like characters with a digit.  Each gets
-its length, character kinds and the transitions between them, how much of it
+Candidates are runs of 16 or more key-like characters with a digit, access key
+ids, and values of any length and characters that are assigned to a name such as
+``password`` or stand in quotes after it.  A quoted value ends at its quote, any
+other at a space, at the next assignment, or before closing marks.  Each gets its
+length, character kinds and the transitions between them, how much of it
 dictionary words cover, hints in the path of its text, and hints in the words
 beside it.  A random forest learns from labelled findings which candidates are
 secrets.  Everything runs on built-in column functions and Spark's own forest.
@@ -23,7 +26,16 @@ from pyspark.sql import functions as F
 #: At most so many labelled findings are used, chosen by hash.
 FIT_ROWS = 20000
 NEARBY = 60
-CANDIDATE = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+_RUN = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+_KEY_ID = "(?<![A-Za-z0-9+/_-])A[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9+/_-])"
+_NAME = "(?i:key|token|secret|pass|pwd|credential|auth(?!ors?\\b))[A-Za-z0-9_.-]{0,30}[\"'`]?"
+#: Short looks back come first, as they rule out most places at little cost.
+_ASSIGNED = f"(?<=[=:>][ \\t]{{0,2}})(?<={_NAME}\\]?[ \\t]{{0,2}}[=:]{{1,3}}>?[ \\t]{{0,2}})(?![=:>\"'`\\s])"
+_BARE = "(?:(?i:bearer|basic)[ ](?!%s))?+(?:(?![,;&][\"'`]?[A-Za-z0-9_.-]{1,40}[\"'`]?[=:])(?![.,;)\\]}\"'`]{1,4}(?:\\s|$))\\S)++" % _RUN
+_QUOTED = [
+    f"(?<=[ \\t=:>(,\\[{{]{q})(?<={_NAME}[^\\n\"'`]{{0,20}}{q})(?:[^\\s{q}]++|(?<=[=:>][ \\t]{{0,2}}{q})(?:(?!{_RUN})[^\\n{q}])++)(?={q})" for q in "\"'`"
+]
+CANDIDATE = f"(?<=[\"'`=:> \\t])(?:{'|'.join([*_QUOTED, _ASSIGNED + _BARE])})|{_RUN}|{_KEY_ID}"
 
 #: Words that names, paths and sample values are made of.
 DICTIONARY = (
