@@ -1,12 +1,12 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-Every source gets a target number of words.  The schedule is a line of slots,
-each worth one block of ``BLOCK_WORDS`` words.  Slot ``i`` belongs to the source
-whose stretch of the cumulative targets holds the golden-ratio point of
-``i``, so every prefix of the schedule is mixed close to the targets.  The
-slots of a source are ranked.  Its documents, in a fixed shuffled order, form
-a line of words that is cut into equal blocks and may be gone through twice;
-the r-th slot takes the r-th block.
+Every source gets a target number of words, dealt in blocks of ``BLOCK_WORDS``
+words; its last block may be shorter, so every source meets its target.  The
+schedule is a line of slots, one per block.  The blocks of a source lie at equal
+distances on that line, shifted by the golden-ratio point of the source, so every
+prefix of the schedule is mixed close to the targets.  The documents of a source,
+in a fixed shuffled order, form a line of words that is cut into its blocks and
+may be gone through twice.
 
 Ranks and word positions are running sums over two levels (within a bounded
 chunk, then over chunk totals), so a source with most of the rows is spread
@@ -19,6 +19,8 @@ documents; an empty table gives an empty mix.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,23 +58,22 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], share
     return target
 
 
-def schedule(spark: SparkSession, targets: list[float]) -> DataFrame:
-    """Slots (``slot``, ``source_no``, ``rank``) whose blocks meet ``targets``."""
-    total = sum(targets)
-    slots = -(-int(total) // BLOCK_WORDS)
-    edges, at = [], 0.0
-    for t in targets[:-1]:
-        at += t
-        edges.append(at / total * _CIRCLE if total else 0.0)
-    point = (F.col("id") % _CIRCLE) * _STEP % _CIRCLE
-    passed = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= point)) if edges else F.lit(0)
-    line = spark.range(slots).select(F.col("id").alias("slot"), passed.alias("source_no"), F.floor(F.col("id") / CHUNK_ROWS).alias("chunk"))
-    chunks = line.groupBy("source_no", "chunk").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("source_no", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("source_no", "chunk").orderBy("slot")) - 1
-    ranked = line.withColumn("within", within).join(chunks, ["source_no", "chunk"])
-    return ranked.select("slot", "source_no", (F.col("before") + F.col("within")).alias("rank"))
+def schedule(spark: SparkSession, words: list[int]) -> DataFrame:
+    """Slots (``slot``, ``source_no``, ``rank``) of all blocks that ``words`` of each source fill."""
+    blocks = [-(-n // BLOCK_WORDS) for n in words] or [0]
+    first = [sum(blocks[:i]) for i in range(len(blocks))]
+    chunks = max(1, -(-sum(blocks) // CHUNK_ROWS))
+    of_source = lambda numbers: F.get(F.array(*(F.lit(n).cast("long") for n in numbers)), F.col("source_no"))
+    started = F.size(F.filter(F.array(*(F.lit(n).cast("long") for n in first)), lambda at: at <= F.col("id")))
+    line = spark.range(sum(blocks)).withColumn("source_no", started - 1).withColumn("rank", F.col("id") - of_source(first))
+    shift = F.col("source_no").cast("long") * _STEP % _CIRCLE / _CIRCLE
+    line = line.withColumn("point", (F.col("rank") + shift) / of_source(blocks)).withColumn("chunk", F.floor(F.col("point") * chunks))
+    totals = line.groupBy("chunk").agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)  # a row per chunk, so few
+    totals = totals.select("chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("chunk").orderBy("point", "source_no")) - 1
+    placed = line.withColumn("within", within).join(totals, "chunk")
+    return placed.select((F.col("before") + F.col("within")).alias("slot"), "source_no", "rank")
 
 
 def lay_out(docs: DataFrame, rows: int) -> DataFrame:
@@ -106,19 +107,19 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     sizes = {r["source"]: r["size"] for r in totals}
     targets = source_targets(sizes, weights, share, most)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    known = [(i, s, sizes[s], float(targets[s])) for i, s in enumerate(names)]
-    sources = F.broadcast(spark.createDataFrame(known, "source_no int, source string, source_size long, target double"))
+    known = [(i, s, sizes[s], float(targets[s]), math.ceil(targets[s])) for i, s in enumerate(names)]
+    sources = F.broadcast(spark.createDataFrame(known, "source_no int, source string, source_size long, target double, due long"))
     named = counted.join(sources, counted["source"].eqNullSafe(sources["source"])).drop("source")
     placed = stored(lay_out(named, sum(r["rows"] for r in totals)), "mix-order")
 
     passes = placed.where("size > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
     passes = passes.withColumn("at", F.col("start") + F.col("pass") * F.col("source_size"))
-    block = F.explode(F.sequence(F.floor(F.col("at") / BLOCK_WORDS), F.floor((F.col("at") + F.col("size") - 1) / BLOCK_WORDS)))
-    pieces = passes.withColumn("rank", block)
+    passes = passes.withColumn("end", F.least(F.col("at") + F.col("size"), "due")).where("at < end")
+    pieces = passes.withColumn("rank", F.explode(F.sequence(F.floor(F.col("at") / BLOCK_WORDS), F.floor((F.col("end") - 1) / BLOCK_WORDS))))
     first = F.greatest(F.col("rank") * BLOCK_WORDS, F.col("at"))
-    last = F.least((F.col("rank") + 1) * BLOCK_WORDS, F.col("at") + F.col("size"))
+    last = F.least((F.col("rank") + 1) * BLOCK_WORDS, "end")
     pieces = pieces.select("source_no", "chunk", "place", "doc_id", "text_key", "rank", (first - F.col("at")).alias("first_word"), (last - first).alias("words"))
-    mix = pieces.join(schedule(spark, [t for *_, t in known]), ["source_no", "rank"])
+    mix = pieces.join(schedule(spark, [due for *_, due in known]), ["source_no", "rank"])
     taken = mix.groupBy("source_no", "chunk", "place").agg(F.sum("words").alias("taken"))
     result = placed.join(taken, ["source_no", "chunk", "place"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
     return (
