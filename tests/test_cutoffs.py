@@ -11,7 +11,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, exact_quantiles, quantile_grid
+from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, exact_quantiles
+from tradeprep.operators.ranks import quantile_boundaries
 
 SCHEMA = StructType([StructField("collection", StringType()), StructField("price_usd", DoubleType())])
 
@@ -95,7 +96,7 @@ def test_approx_rank_error_is_bounded(frame, rows):
 
 def test_grid_bounds_and_order(frame, rows):
     want = brute(rows, 100, 0)
-    for r in quantile_grid(frame, 100).collect():
+    for r in quantile_boundaries(frame, 100).collect():
         n, _, vals = want[r["collection"]]
         grid = r["boundaries"]
         assert len(grid) == 101

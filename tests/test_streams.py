@@ -62,58 +62,8 @@ def test_activity_stream_matches_batch_counts(spark, sf01, parts):
     )
 
 
-def test_trim_stream_with_one_batch_equals_exact_trim(spark, sf01):
-    got = jobs.stream_trim_price_outliers(spark, sf01)
-    assert_same_rows(got, duck(sf01), build_sql.TRIMMED_TRADES)
-
-
-def test_trim_stream_over_many_batches_keeps_a_subset(spark, sf01, parts):
-    root, src, trades, numbered = parts
-    for i in range(6):
-        if not os.path.exists(os.path.join(src, f"part-{i}")):
-            _write_part(numbered, src, i)
-    rates = normalize_rates(spark.read.parquet(os.path.join(sf01, "eth_usd_daily_raw.parquet")))
-    priced = convert_to_usd(streams.read_trade_stream(spark, src, trades.schema), rates)
-    out = streams.stream_trim_price_outliers(
-        priced, os.path.join(root, "trim"), os.path.join(root, "trim_state"), os.path.join(root, "trim_ckpt")
-    )
-    kept = spark_rows(out)
-    priced_all = spark_rows(convert_to_usd(trades, rates))
-    assert not (kept - priced_all)
-    assert sum(kept.values()) > 0.9 * sum(priced_all.values())
-    assert all(v is not None and v <= 5_000_000 for v in (r["price_usd"] for r in out.select("price_usd").collect()))
-
-
 def test_stream_jobs_rerun_without_doubling(spark, sf01):
     a = Counter(spark_rows(jobs.stream_convert_to_usd(spark, sf01)))
     b = Counter(spark_rows(jobs.stream_convert_to_usd(spark, sf01)))
     assert a == b
     assert_same_rows(jobs.stream_convert_to_usd(spark, sf01), duck(sf01), build_sql.USD_PRICED_TRADES)
-
-
-def test_trim_stream_batches_follow_the_cumulative_cutoffs(spark, sf01, parts):
-    # One part per micro-batch, in arrival order.  Every collection here has
-    # fewer priced rows than the sketch size, so the sketches are exact and
-    # each batch must keep exactly the rows an exact trim of that batch keeps
-    # against the cutoffs of all parts received so far.
-    from tradeprep.operators.cutoffs import exact_cutoffs
-    from tradeprep.operators.filters import trim_price_outliers
-
-    root, src, trades, numbered = parts
-    for i in range(6):
-        if not os.path.exists(os.path.join(src, f"part-{i}")):
-            _write_part(numbered, src, i)
-    rates = normalize_rates(spark.read.parquet(os.path.join(sf01, "eth_usd_daily_raw.parquet")))
-    sink = os.path.join(root, "trim_batches")
-    priced_stream = convert_to_usd(streams.read_trade_stream(spark, src, trades.schema), rates)
-    streams.stream_trim_price_outliers(priced_stream, sink, os.path.join(root, "trim_batches_state"), os.path.join(root, "trim_batches_ckpt"))
-    out = spark.read.parquet(sink)
-    batches = sorted(r[0] for r in out.select("batch_id").distinct().collect())
-    assert batches == list(range(6))
-    for b in batches:
-        part = spark.read.parquet(os.path.join(src, f"part-{b}"))
-        seen = spark.read.parquet(*[os.path.join(src, f"part-{i}") for i in range(b + 1)])
-        cut = exact_cutoffs(convert_to_usd(seen, rates))
-        want = trim_price_outliers(convert_to_usd(part, rates), cut)
-        got = out.where(F.col("batch_id") == b).select(*want.columns)
-        assert spark_rows(got) == spark_rows(want)

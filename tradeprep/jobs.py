@@ -9,26 +9,30 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeprep.__main__ import main as run_command
 from tradeprep.config import BuildConfig
-from tradeprep.operators import audit, reports
+from tradeprep.operators import audit, profile, reports
 from tradeprep.operators.sweep import filter_threshold_sweep as filter_sweep
 from tradeprep.plans import build
 from tradeprep.plans.build import BuildSources
-from tradeprep.sources.files import input_fingerprint, preview_head
+from tradeprep.sources.files import PARTS, file_inventory, preview_head
 from tradeprep.sources.inputs import METADATA, QUOTES, TRADES, input_path, read_inputs, read_metadata
-from tradeprep.sources.tables import qualified_path, read_table, read_text, replace_table, write_text
+from tradeprep.sources.tables import path_exists, qualified_path, read_stamp, read_table, replace_table, table_location
+from tradeprep.streaming import deliveries
 from tradeprep.streaming import trades as streams
-from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs, quantile_grid
+from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs
 from tradeprep.operators.filters import collection_active_weeks as _active_weeks
 from tradeprep.operators.filters import keep_active_collections as _keep_active
 from tradeprep.operators.filters import trim_price_outliers as _trim
 from tradeprep.operators.rates import convert_to_usd as _convert
 from tradeprep.operators.rates import normalize_rates as _normalize
+from tradeprep.operators.ranks import quantile_boundaries
+from tradeprep.operators.redelivery import merge_redelivered_trades as merge_redelivered
 from tradeprep.sources.inputs import read_quotes, read_trades
 
 DEFAULT = BuildConfig()
@@ -80,8 +84,8 @@ def collection_price_cutoffs_approx(spark: SparkSession, folder: str) -> DataFra
 
 
 def collection_price_quantile_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """All 1001 approximate USD price quantile boundaries of every collection."""
-    return quantile_grid(_priced(spark, folder), DEFAULT.quantile_resolution)
+    """All 1001 USD price quantile boundaries of every collection, by exact rank."""
+    return quantile_boundaries(_priced(spark, folder), DEFAULT.quantile_resolution)
 
 
 def trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,12 +292,43 @@ def write_partitioned_trades(spark: SparkSession, folder: str) -> DataFrame:
     return build.write_partitioned_trades(_final(spark, folder), "tradeprep_store", "nft_trading_usd_filtered_by_week")
 
 
+def build_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of every column of the seven tables of a default build (database ``tradeprep_profile``)."""
+    build.prepare_trades(spark, folder_sources(folder), "tradeprep_profile", DEFAULT)
+    return profile.build_column_profile({name: read_table(spark, "tradeprep_profile", name) for name in build.BUILD_ORDER})
+
+
+def run_single_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim the stored trades of a default build (database ``tradeprep_single``) anew with
+    the 990/1000 quantile and a cap of 1,000,000 USD, by one command that runs this stage
+    alone; returns the row count of every table and whether it was replaced."""
+    database, stage = "tradeprep_single", build.PREFILTER
+    build.prepare_trades(spark, folder_sources(folder), database, DEFAULT, resume=True)
+    before = {name: read_stamp(spark, database, name) for name in build.BUILD_ORDER}
+    run_command(["stage", stage, "--database", database, "--quantile-offset", "990", "--max-price-usd", "1000000"])
+    replaced = [name for name in build.BUILD_ORDER if read_stamp(spark, database, name) != before[name]]
+    return build.build_row_counts(spark, database).withColumn("replaced", F.col("table_name").isin(replaced))
+
+
+def merge_redelivered_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sale from trades delivered more than once.  The merged trades are stored
+    as Parquet parts, and the build of database ``tradeprep_merged`` reads them by wildcard."""
+    merged = merge_redelivered(read_trades(spark, folder))
+    replace_table(merged, "tradeprep_merged", "merged_sales")
+    parts = table_location(spark, "tradeprep_merged", "merged_parts")
+    stored = read_table(spark, "tradeprep_merged", "merged_sales")
+    stored.drop("copies", "versions").write.mode("overwrite").parquet(parts)
+    sources = replace(folder_sources(folder), trades=f"{parts}/part-*.parquet")
+    build.prepare_trades(spark, sources, "tradeprep_merged", DEFAULT).show(truncate=False)
+    return stored
+
+
 # --- streams ----------------------------------------------------------------
 
 
 # Version of the streaming checkpoint and state layout; a change that makes
 # old state unreadable moves to a new value, and with it to fresh folders.
-STREAM_STATE_VERSION = "2"
+STREAM_STATE_VERSION = "3"
 
 # Trade parts read by one micro-batch.
 STREAM_FILES = 200
@@ -317,19 +352,24 @@ def stream_state_root(spark: SparkSession, name: str, folder: str) -> str:
     schema = read_trades(spark, folder).schema.simpleString()
     key = "|".join((folder.rstrip("/"), schema, STREAM_STATE_VERSION))
     tag = hashlib.sha256(key.encode()).hexdigest()[:16]
-    files = input_fingerprint(spark, input_path(folder, TRADES))
+    files = file_inventory(spark, input_path(folder, TRADES), PARTS)
     for run in itertools.count():
         root = f"{base.rstrip('/')}/tradeprep_streams/{name}_{tag}_{run}"
-        known = json.loads(read_text(spark, f"{root}/input_files.json") or "{}")
-        if known.items() <= files.items():
-            write_text(spark, f"{root}/input_files.json", json.dumps(files))
-            return root
+        lists = f"{root}/input_files"
+        fresh = files
+        if path_exists(spark, lists):
+            known = spark.read.parquet(lists)
+            if known.exceptAll(files).limit(1).count():
+                continue
+            fresh = files.exceptAll(known)
+        fresh.write.mode("append").parquet(lists)
+        return root
 
 
 def _trade_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The trade file, or every Parquet part under the trade folder, as a stream."""
     schema, path = read_trades(spark, folder).schema, input_path(folder, TRADES)
-    if set(input_fingerprint(spark, path)) == {qualified_path(spark, path)}:
+    if [r["path"] for r in file_inventory(spark, path, PARTS).limit(2).collect()] == [qualified_path(spark, path)]:
         return streams.read_trade_stream(spark, folder, schema, file_glob=path.rsplit("/", 1)[-1])
     return streams.read_trade_stream(spark, path, schema, max_files_per_trigger=STREAM_FILES)
 
@@ -346,8 +386,26 @@ def stream_collection_activity(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_collection_activity(_trade_stream(spark, folder), f"{root}/sink", f"{root}/checkpoint")
 
 
-def stream_trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Trim the priced trade stream against moving per-collection cutoffs."""
-    root = stream_state_root(spark, "trim_price_outliers", folder)
+def _take_deliveries(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Settle the deliveries that are new in ``folder``; returns their state folder and the priced stream."""
+    root = stream_state_root(spark, "deliveries", folder)
     priced = _convert(_trade_stream(spark, folder), _rates(spark, folder))
-    return streams.stream_trim_price_outliers(priced, f"{root}/sink", f"{root}/state", f"{root}/checkpoint")
+    deliveries.take_deliveries(priced, root, DEFAULT)
+    return root, priced
+
+
+def stream_trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim every monthly delivery of the trade stream by the cutoffs of all prices up to it."""
+    root, priced = _take_deliveries(spark, folder)
+    return deliveries.read_trimmed(spark, root, priced.schema)
+
+
+def collection_cutoff_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The cutoff that the streaming trim applied to each collection's monthly deliveries."""
+    return deliveries.read_cutoff_history(spark, _take_deliveries(spark, folder)[0])
+
+
+def stream_prepare_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed, trimmed trades of every collection, from when it is active enough."""
+    root, priced = _take_deliveries(spark, folder)
+    return deliveries.read_released(spark, root, priced.schema)

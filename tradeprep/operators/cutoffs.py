@@ -1,4 +1,4 @@
-"""Per-collection USD price cutoffs: exact nearest rank, sketch, and grid.
+"""Per-collection USD price cutoffs: exact nearest rank, and by sketch.
 
 The cutoff of a collection is the value at rank ``max(1, ceil(n * k / R))``
 of its ``n`` priced trades (``price_usd`` neither NULL nor NaN) in ascending
@@ -291,29 +291,3 @@ def price_cutoffs(trades: DataFrame, config) -> DataFrame:
         config.quantile_offset,
         broadcast_max_rows=config.broadcast_max_rows,
     )
-
-
-def quantile_grid(
-    trades: DataFrame,
-    resolution: int = DEFAULT_QUANTILE_RESOLUTION,
-    key: str = "collection",
-    value: str = "price_usd",
-    accuracy: int = 1_000_000,
-) -> DataFrame:
-    """All ``R + 1`` approximate quantile boundaries per collection.
-
-    ``boundaries[i]`` approximates the value at rank ``max(1, ceil(n*i/R))``;
-    the first and last elements are the exact minimum and maximum.
-    """
-    r = int(resolution)
-    vals = priced_values(trades, key, value)
-    grid = vals.groupBy("_key").agg(
-        F.percentile_approx("_value", [i / r for i in range(r + 1)], accuracy).alias("_g"),
-        F.min("_value").alias("_min"),
-        F.max("_value").alias("_max"),
-    )
-    inner = F.slice("_g", 2, r - 1) if r > 1 else F.array().cast("array<double>")
-    return grid.select(
-        F.col("_key").alias(key),
-        F.concat(F.array("_min"), inner, F.array("_max")).alias("boundaries"),
-    )

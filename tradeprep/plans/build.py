@@ -31,14 +31,15 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeprep.config import BuildConfig, check_identifier
-from tradeprep.operators.audit import require_input_schemas, row_count_audit
+from tradeprep.operators.audit import REQUIRED_COLUMNS, require_input_schemas, row_count_audit
 from tradeprep.operators.cutoffs import price_cutoffs
 from tradeprep.operators.filters import keep_active_collections, trim_price_outliers
 from tradeprep.operators.rates import convert_to_usd, normalize_rates
-from tradeprep.sources.files import input_fingerprint, quote_columns, read_parquet_file, read_parquet_tree, read_quote_csv
-from tradeprep.sources.tables import read_stamp, read_table, replace_table
+from tradeprep.sources.files import PARTS, file_inventory, inventory_digest, quote_columns, read_parquet_file, read_parquet_tree, read_quote_csv
+from tradeprep.sources.tables import read_stamp, read_table, replace_table, table_exists
 
 TRADING_BASE = "nft_trading_base"
 METADATA_BASE = "nft_metadata_base"
@@ -53,7 +54,8 @@ BUILD_ORDER = (TRADING_BASE, METADATA_BASE, QUOTES_RAW, RATES, TRADING_USD, PREF
 
 @dataclass(frozen=True)
 class BuildSources:
-    """Where the three raw inputs lie.  ``quotes_format`` is ``csv`` for the
+    """Where the three raw inputs lie.  ``trades`` is one Parquet part, a folder of
+    parts at any depth, or a wildcard for either.  ``quotes_format`` is ``csv`` for the
     quote export as downloaded, or ``parquet`` for a Parquet copy of it."""
 
     trades: str
@@ -150,9 +152,9 @@ def load_quotes(
 
 def _recipes(spark: SparkSession, sources: BuildSources, config: BuildConfig, names: TableNames) -> dict[str, str]:
     """What each table is made from besides other tables: files and parameters."""
-    files = lambda path: repr(sorted(input_fingerprint(spark, path).items()))
+    files = lambda path, names="*": inventory_digest(file_inventory(spark, path, names))
     recipes = (
-        _digest("trades", sources.trades, files(sources.trades)),
+        _digest("trades", sources.trades, files(sources.trades, PARTS)),
         _digest("metadata", sources.metadata, files(sources.metadata)),
         _digest("quotes", sources.quotes, sources.quotes_format, files(sources.quotes)),
         _digest("rates", config.start.isoformat(), config.end.isoformat()),
@@ -246,6 +248,12 @@ def build_row_counts(spark: SparkSession, database: str, names: TableNames = Tab
     return row_count_audit({label: read_table(spark, database, name) for label, name in zip(BUILD_ORDER, names.in_order())})
 
 
+def stored_row_counts(spark: SparkSession, database: str, names: TableNames = TableNames()) -> DataFrame:
+    """``build_row_counts`` of those of the seven tables that are stored."""
+    stored = [(label, name) for label, name in zip(BUILD_ORDER, names.in_order()) if table_exists(spark, database, name)]
+    return row_count_audit({label: read_table(spark, database, name) for label, name in stored})
+
+
 def run_stages_on_tables(
     spark: SparkSession,
     database: str,
@@ -266,6 +274,72 @@ def run_stages_on_tables(
     return read_table(spark, database, names.filtered)
 
 
+#: The derived tables in build order, with the tables that each is made from.
+STAGES = {
+    RATES: ("quotes_raw",),
+    TRADING_USD: ("trading_base", "rates"),
+    PREFILTER: ("trading_usd",),
+    FILTERED: ("prefilter",),
+}
+
+
+def run_stage(spark: SparkSession, database: str, table: str, config: BuildConfig = BuildConfig(), names: TableNames = TableNames()) -> None:
+    """Replace one derived table from the stored tables it is made from.
+
+    ``table`` is its standard name.  Later tables stay as they are, and a resumed build
+    finds them out of date.  An unknown stage, or a missing or unfit input table,
+    raises before anything is written.
+    """
+    if table not in STAGES:
+        raise ValueError(f"unknown stage {table!r}; the stages are {', '.join(STAGES)}")
+    inputs = [getattr(names, role) for role in STAGES[table]]
+    missing = [name for name in inputs if not table_exists(spark, database, name)]
+    if missing:
+        raise ValueError(f"stage {table} needs missing tables of database {database}: {', '.join(missing)}")
+    if table == RATES:
+        require_input_schemas({QUOTES_RAW: read_table(spark, database, names.quotes_raw)}, [r for r in REQUIRED_COLUMNS if r[0] == QUOTES_RAW])
+        stage_rates(spark, database, config, *inputs, names.rates)
+    elif table == TRADING_USD:
+        require_input_schemas({TRADING_BASE: read_table(spark, database, names.trading_base)}, [r for r in REQUIRED_COLUMNS if r[0] == TRADING_BASE])
+        stage_convert(spark, database, config, *inputs, names.trading_usd)
+    elif table == PREFILTER:
+        stage_trim(spark, database, config, *inputs, names.prefilter)
+    else:
+        stage_keep_active(spark, database, config, *inputs, names.filtered)
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every distinct row whose number of copies differs, with ``copies_change``: the
+    copies in ``new`` less those in ``old``.  NULL equals NULL."""
+    signed = lambda df, sign: df.withColumn("copies_change", F.lit(sign).cast("bigint"))
+    both = signed(old, -1).unionByName(signed(new, 1))
+    return both.groupBy(*[f"`{c}`" for c in new.columns]).agg(F.sum("copies_change").alias("copies_change")).where("copies_change <> 0")
+
+
+def refresh_trades(
+    spark: SparkSession, sources: BuildSources, database: str, config: BuildConfig = BuildConfig(), names: TableNames = TableNames()
+) -> DataFrame:
+    """Bring a build up to date with new or replaced input files, and return how its
+    final trades changed (``row_changes``); without new input, nothing changed.
+
+    The final table is copied to ``<name>_before`` first, unless an earlier refresh
+    was stopped while rebuilding it, and the changes are kept in ``<name>_changes``,
+    whose stamp tells that they belong to the present final table.
+    """
+    before, changes = f"{names.filtered}_before", f"{names.filtered}_changes"
+    stamp = read_stamp(spark, database, names.filtered)
+    due = incomplete_stages(spark, database, sources, config, names)
+    if due and stamp:
+        replace_table(read_table(spark, database, names.filtered), database, before, stamp=stamp)
+    prepare_trades(spark, sources, database, config, names, resume=True)
+    new, stamp = read_table(spark, database, names.filtered), read_stamp(spark, database, names.filtered)
+    if not due and read_stamp(spark, database, changes) == stamp:
+        return read_table(spark, database, changes).limit(0)
+    old = read_table(spark, database, before) if table_exists(spark, database, before) else new.limit(0)
+    replace_table(row_changes(old, new), database, changes, stamp=stamp)
+    return read_table(spark, database, changes)
+
+
 def prepare_trades_from_frames(
     trades: DataFrame,
     metadata: DataFrame,

@@ -14,6 +14,9 @@ from pyspark.sql.types import IntegralType, NumericType, StructType
 GZIP_MAGIC = b"\x1f\x8b"
 PARQUET_MAGIC = b"PAR1"
 
+#: File names of trade parts.
+PARTS = "*.parquet"
+
 
 #: Header names of the epoch seconds and the quote, as exports write them.
 QUOTE_HEADERS = (("unix_time", "usd_value"), ("UnixTimeStamp", "Value"))
@@ -25,18 +28,22 @@ def quote_columns(quotes: DataFrame) -> tuple[str, str]:
     return next((pair for pair in QUOTE_HEADERS if set(pair) <= set(quotes.columns)), QUOTE_HEADERS[0])
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> dict[str, str]:
-    """Size and modification time of every file under ``path``, by file."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        raise FileNotFoundError(f"input path does not exist: {path}")
-    files, found = fs.listFiles(root, True), {}
-    while files.hasNext():
-        status = files.next()
-        found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
-    return found
+def file_inventory(spark: SparkSession, path: str, name_filter: str = "*") -> DataFrame:
+    """``(path, length, modified)`` of every file under ``path``: a file, a folder
+    searched at any depth, or a wildcard for either.
+
+    Spark lists the files, on the executors when there are many folders, and does not
+    open them.  ``name_filter`` is a wildcard for the file name.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", name_filter).load(path)
+    return listed.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def inventory_digest(files: DataFrame) -> str:
+    """A short text that changes when a file is added, replaced or removed."""
+    # A sum does not depend on the order of the files.
+    found = files.select(F.xxhash64("path", "length", "modified").alias("h")).agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    return f"{found[0]}:{found[1] or 0}"
 
 
 def _first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
@@ -80,9 +87,10 @@ def read_parquet_file(spark: SparkSession, path: str) -> DataFrame:
 def read_parquet_tree(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Load every ``*.parquet`` part under ``path``, at any folder depth.
 
-    Other files beside the parts are ignored.  A missing path is an error.
+    ``path`` may be a file, a folder or a wildcard for either.  Other files beside the
+    parts are ignored.  A missing path is an error.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", PARTS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)

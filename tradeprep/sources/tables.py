@@ -109,6 +109,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(found).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _fs(spark, path)
+    return fs.exists(found)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace one small file on any file system that Spark knows."""
     fs, target = _fs(spark, path)

@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the pricing, activity and trimming stages.
+"""Structured Streaming versions of pricing and of the activity counts.
 
 Trade parts arriving in a folder are read as a file stream with a declared
 schema, so no part is listed twice and progress lives in a checkpoint folder.
@@ -12,12 +12,11 @@ the first unprocessed part, and the sinks are exactly-once.
   state store.  Each micro-batch writes its updated collections to its own
   batch folder (replaced if the batch is replayed), and the current table is
   the latest row per collection.
-* ``stream_trim_price_outliers`` keeps one mergeable KLL quantile sketch per
-  collection.  Each micro-batch merges its prices into the sketches, reads the
-  moving cutoff from them and keeps the batch's trades at or below it.
+
+Trimming and the release of active collections are in ``deliveries``.
 
 Lateness never drops a row: there is no watermark, and the only state is one
-bounded row per collection (counts and its set of weeks, or its sketch).
+bounded row per collection (counts and its set of weeks).
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeprep.config import DEFAULT_MAX_PRICE_USD, DEFAULT_QUANTILE_OFFSET, DEFAULT_QUANTILE_RESOLUTION
 from tradeprep.operators.rates import convert_to_usd
 from tradeprep.operators.sizing import broadcast_if_small
 
@@ -49,7 +47,7 @@ def read_trade_stream(
     )
 
 
-def _run_until_caught_up(writer) -> None:
+def run_until_caught_up(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -81,7 +79,7 @@ def stream_convert_to_usd(
         .outputMode("append")
     )
     if run:
-        _run_until_caught_up(writer)
+        run_until_caught_up(writer)
     return trades.sparkSession.read.schema(priced.schema).parquet(sink_path)
 
 
@@ -125,7 +123,7 @@ def stream_collection_activity(
         .foreachBatch(lambda df, batch_id: _replace_batch_folder(df, sink_path, batch_id))
     )
     if run:
-        _run_until_caught_up(writer)
+        run_until_caught_up(writer)
     return read_collection_activity(trades.sparkSession, sink_path)
 
 
@@ -133,71 +131,3 @@ def read_collection_activity(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current activity table from the batch folders of ``stream_collection_activity``."""
     batches = spark.read.parquet(sink_path)
     return latest_per_key(batches, "collection", ["n_trades", "active_weeks", "last_trade"])
-
-
-def stream_trim_price_outliers(
-    priced: DataFrame,
-    sink_path: str,
-    state_path: str,
-    checkpoint_path: str,
-    resolution: int = DEFAULT_QUANTILE_RESOLUTION,
-    offset: int = DEFAULT_QUANTILE_OFFSET,
-    max_price_usd: float = DEFAULT_MAX_PRICE_USD,
-    sketch_k: int = 16_384,
-    run: bool = True,
-) -> DataFrame:
-    """Trim a priced trade stream against cutoffs that move with the data.
-
-    For micro-batch ``b`` the cutoff of a collection is the ``offset /
-    resolution`` quantile of the sketch of all its priced trades up to and
-    including ``b``; the batch's trades at or below it and at or below the cap
-    are appended.  Sketch state for batch ``b`` is written to ``state_path``
-    under ``version=b`` and derived only from version ``b - 1`` and the batch,
-    so a replayed batch rewrites exactly the same state and output.
-    """
-    spark = priced.sparkSession
-    columns = priced.columns
-    quantile = int(offset) / int(resolution)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        v = F.col("price_usd")
-        valid = batch.where(F.col("collection").isNotNull() & v.isNotNull() & ~F.isnan(v))
-        fresh = valid.groupBy("collection").agg(F.kll_sketch_agg_double(v, sketch_k).alias("sketch"))
-        previous = _state_before(spark, state_path, batch_id)
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        merged = merged.groupBy("collection").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
-        merged.write.mode("overwrite").parquet(f"{state_path}/version={batch_id}")
-        state = spark.read.parquet(f"{state_path}/version={batch_id}")
-        cut = state.select(
-            F.col("collection").alias("__cut_key"),
-            F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias("__cut"),
-        )
-        joined = batch.join(cut, batch["collection"] == cut["__cut_key"], "left")
-        kept = joined.where((v <= F.lit(float(max_price_usd))) & (F.col("__cut").isNull() | (v <= F.col("__cut"))))
-        _replace_batch_folder(kept.select(*[batch[f"`{c}`"] for c in columns]), sink_path, batch_id)
-        batch.unpersist()
-
-    writer = priced.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
-    if run:
-        _run_until_caught_up(writer)
-    return spark.read.schema(priced.schema).parquet(sink_path).select(*[f"`{c}`" for c in columns])
-
-
-def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """Sketch state of the latest batch before ``batch_id``, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id:
-                versions.append(n)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_path}/version={max(versions)}")
