@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeprep.llm.bitmaps import BITS, build_bitmap, in_bitmap
-from tradeprep.llm.shared import stored, with_text_key
+from tradeprep.llm.shared import drop_texts, stored
 from tradeprep.llm.words import ALPHANUMERIC, Words, gram_hashes, pieces, split_words
 
 WINDOW, GRAM = 13, 8
@@ -138,7 +138,7 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``items`` contaminate."""
     bad = find_contamination(docs, items).where(is_contaminated()).select("doc_id", "text_key").distinct()
-    return with_text_key(docs, stored(bad, "contaminated"), "left_anti")
+    return drop_texts(docs, stored(bad, "contaminated"))
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

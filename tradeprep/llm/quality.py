@@ -27,6 +27,8 @@ from tradeprep.llm.labelled import fold, labelled_texts
 from tradeprep.llm.words import SPACED, pieces, split_words, text_bytes
 
 FIT_ROWS = 8000
+#: Text bytes turned into features at a time; several arrays of eight times that size are held.
+FEATURE_BYTES = 1 << 20
 WORD_BUCKETS = 256
 FACTORS = 6
 KEEP_SCORE = 0.3
@@ -120,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Factorisa
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", FEATURE_BYTES):
                 found = [row.tobytes() for row in features(piece.column("text"))]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("label"), pa.array(found, pa.binary())], ["doc_id", "label", "x"])
 
@@ -136,7 +138,7 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "qu
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", FEATURE_BYTES):
                 scores = pa.array(model.score(features(piece.column("text"))).astype(np.float64))
                 yield pa.RecordBatch.from_arrays([*piece.columns, scores], [*piece.schema.names, column])
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeprep.llm.shared import stored, with_text_key
+from tradeprep.llm.shared import split_texts, stored, with_text_key
 from tradeprep.llm.words import ALPHANUMERIC, pieces, split_words
 
 BUCKETS, RUN_WORDS, MIN_WORDS, SEED = 10_000, 1, 20, 2024
@@ -185,8 +185,8 @@ def importance_ranks(docs: DataFrame, target: DataFrame, percent: int = 10, min_
 
 def resample(docs: DataFrame, target: DataFrame, percent: int = 10) -> DataFrame:
     """The drawn ``docs`` with all their columns.  Of repeated rows, all are kept if one is drawn."""
-    drawn = importance_ranks(docs, target, percent).where("rank is not null").select("doc_id", "text_key").distinct()
-    return with_text_key(docs, drawn, "left_semi")
+    drawn = stored(importance_ranks(docs, target, percent).where("rank is not null").select("doc_id", "text_key").distinct(), "drawn")
+    return with_text_key(split_texts(docs, drawn)[1], drawn, "left_semi")
 
 
 def document_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:

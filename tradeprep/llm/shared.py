@@ -37,3 +37,30 @@ def with_text_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     decisions = decisions.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     same = docs["doc_id"].eqNullSafe(decisions["_doc_id"]) & (F.xxhash64(docs["text"]) == decisions["_text_key"])
     return docs.join(decisions, same, how).drop("_doc_id", "_text_key")
+
+
+#: Rows of 64 bits in the filter of ``split_texts``, whose size depends on nothing else.
+FILTER_ROWS = 1 << 19
+
+
+def split_texts(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` whose texts are surely not in ``listed`` (``text_key``), and the others.
+
+    Joins with ``listed`` then need to shuffle the texts of the second part only.  Its
+    share of other texts grows when ``listed`` holds many millions of keys.
+    """
+    row = lambda key: F.pmod(F.shiftright(key, 6), F.lit(FILTER_ROWS))
+    place = lambda key: key.bitwiseAND(63).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place(F.col("text_key")))
+    bits = F.broadcast(listed.groupBy(row(F.col("text_key")).alias("row")).agg(F.bit_or(one).alias("bits")))
+    key = F.xxhash64(docs["text"])
+    joined = docs.join(bits, row(key) == bits["row"], "left")
+    found = F.coalesce(F.call_function("shiftright", bits["bits"], place(key)).bitwiseAND(1) == 1, F.lit(False))
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    return joined.where(~found).select(*columns), joined.where(found).select(*columns)
+
+
+def drop_texts(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` and ``text_key`` are in ``listed``."""
+    clear, others = split_texts(docs, listed)
+    return clear.unionByName(with_text_key(others, listed, "left_anti"))

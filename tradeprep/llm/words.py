@@ -164,13 +164,13 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices whose texts hold about ``PIECE_BYTES`` bytes,
-    so that the arrays built per slice stay small."""
+def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose texts hold about ``size`` bytes, so that the
+    arrays built per slice stay small."""
     if not batch.num_rows:
         return
     sizes = np.diff(text_bytes(batch.column(column))[1])
-    group = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+    group = (np.cumsum(sizes) - sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield batch.slice(a, b - a)
