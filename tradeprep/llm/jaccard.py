@@ -19,8 +19,12 @@ of the union or more; texts connected by links form a group.
     sets of one group.
 4.  What remains is checked shingle by shingle, and the groups are joined anew.
 
-No link between different texts is lost.  The frequency of shingles decides their
-order only, never the result.  Null texts and texts without words have no shingles
+The groups are complete: no two texts of different groups link.  All links of a text lie
+inside its group, so ``with_link_counts`` compares the sets of each group with each
+other, block by block, and counts the texts that every text links with.  Equal texts
+count by their number and are not compared.
+
+The frequency of shingles decides their order only, never the result.  Null texts and texts without words have no shingles
 and link with nothing, not even each other.  Rows with equal texts are one group.
 """
 
@@ -36,7 +40,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.llm.bitmaps import BITS, build_bitmap, in_bitmap
 from tradeprep.llm.components import connected_components
-from tradeprep.llm.shared import stored, with_text_key
+from tradeprep.llm.shared import drop_texts, split_texts, stored, with_text_key
 from tradeprep.llm.words import SPACED, gram_hashes, mix, pieces, split_words
 
 SHINGLE, SIMILARITY = 5, 80
@@ -46,8 +50,10 @@ COMMON_SHARE, COMMON_MOST = 0.002, 1 << 17
 TREE_SETS, FANOUT = 4096, 16
 #: Sizes of linked sets differ by less than this factor, so they lie in the same or adjoining bands of it.
 SIZE_BAND = 101 / SIMILARITY
-#: Pairs of sets compared at a time.
-PAIRS = 1 << 17
+#: Pairs of sets compared at a time, and bytes of their signatures.
+PAIRS, PAIR_BYTES = 1 << 17, 1 << 25
+#: Sets and shingles of a block whose links are counted against another block, and shingles looked at together.
+LINK_SETS, LINK_SHINGLES, LINK_STEP = 2048, 1 << 21, 2048
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -184,7 +190,7 @@ class SignatureTree:
             if len(i):
                 yield self.places[i], other.places[j]
             return
-        step = max(1, PAIRS // FANOUT**2)
+        step = max(1, min(PAIRS, PAIR_BYTES // bits_a[:1].nbytes) // FANOUT**2)
         for at in range(0, len(i), step):
             down_i, down_j = (self._children(t, level, k[at : at + step]) for t, k in ((self, i), (other, j)))
             a, b = np.broadcast_arrays(down_i[:, :, None], down_j[:, None, :])
@@ -288,14 +294,18 @@ def _attach(pairs: DataFrame, sets: DataFrame, **columns: tuple[str, str]) -> Da
     return pairs
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that link, by their whole shingle sets."""
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+def _whole(docs: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``set_id`` and all ``shingles`` of the sets in ``ids``, read from one of their texts."""
     text_bit = F.pmod(F.col("text_key"), F.lit(BITS))
     needed = build_bitmap(sets.join(ids, "set_id", "left_semi"), text_bit)
     whole = docs.mapInArrow(_whole_sets(needed), "set_id long, shingles binary").join(ids, "set_id", "left_semi")
-    # Not stored: both joins below read the one shuffle that removes repeated sets.
-    whole = whole.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    return whole.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that link, by their whole shingle sets."""
+    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    whole = _whole(docs, sets, ids)  # not stored: both joins below read the one shuffle that removes repeated sets
     return stored(_attach(pairs, whole, shingles=("one", "two")).mapInArrow(_check, "a long, b long"), "shingle-links")
 
 
@@ -309,10 +319,88 @@ def _blocks(members: DataFrame) -> DataFrame:
     return bands.join(mixed, ["family", "band"], "left_semi").select("family", "band", F.ceil(total / TREE_SETS).cast("int").alias("blocks"))
 
 
+def _overlaps(sets: list[np.ndarray], first: int) -> np.ndarray:
+    """How many shingles each of the ``first`` sets shares with each of the others, or
+    with each other if there are no others."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[shared][order], column[order]
+    rest = first if first < len(sets) else 0
+    out = np.zeros((first, len(sets) - rest), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, LINK_STEP):
+        a, b = np.searchsorted(column, [start, start + LINK_STEP])
+        holds = np.zeros((len(sets), LINK_STEP), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        out += holds[:first] @ holds[rest:].T
+    return out.astype(np.int64)
+
+
+def _cell_links(cell: pa.Table) -> pa.RecordBatch:
+    """How many texts of the other sets of its cell each set links with."""
+    one, two = cell.column("one")[0].as_py(), cell.column("two")[0].as_py()
+    cell = cell.sort_by("block")
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell.column("shingles")]
+    sizes, copies, blocks = np.array([len(s) for s in sets]), cell.column("copies").to_numpy(), cell.column("block").to_numpy()
+    first = int(np.searchsorted(blocks, one, side="right"))
+    rest = first if one != two else 0
+    links = np.zeros(len(sets), np.int64)
+    if len(sets) > rest:
+        linked = _may_link(sizes[:first, None], sizes[rest:], _overlaps(sets, first))
+        if one == two:
+            np.fill_diagonal(linked, False)
+        links[:first] = linked @ copies[rest:]
+        if one != two:
+            links[first:] = copies[:first] @ linked
+    return pa.RecordBatch.from_arrays([cell.column("set_id").combine_chunks(), pa.array(links)], ["set_id", "links"])
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by cell: the links counted in every cell."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("root", "one", "two"))))
+        at = 0
+        while at < len(keys):
+            end = next((i for i in range(at, len(keys)) if keys[i] != keys[at]), len(keys))
+            if held and keys[at] != last:
+                yield _cell_links(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(at, end - at))
+            last, at = keys[at], end
+    if held:
+        yield _cell_links(pa.Table.from_batches(held))
+
+
+def with_link_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` (from ``near_duplicates`` on ``docs``) with ``n_links``, the number of other
+    documents whose texts link with the document's."""
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    sets = found.where("root is not null").groupBy("root", "set_id")
+    sets = stored(sets.agg(F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key")), "link-sets")
+    groups = sets.groupBy("root").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"), F.sum("copies").alias("texts"))
+    sets = stored(sets.join(groups, "root"), "link-groups")
+    # The sets of a group of one or two are all linked.
+    blocks = F.ceil(F.greatest(F.col("sets") / LINK_SETS, F.col("shingles") / LINK_SHINGLES)).cast("int")
+    large = sets.where("sets > 2").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    cells = large.withColumn("with", F.explode(F.expr("sequence(0, blocks - 1)")))
+    cells = cells.select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"), "block", "set_id", "copies")
+    cells = cells.join(_whole(keyed, sets, large.select("set_id")), "set_id").repartition("root", "one", "two").sortWithinPartitions("root", "one", "two")
+    links = cells.mapInArrow(_count_links, "set_id long, links long").groupBy("set_id").agg(F.sum("links").alias("links"))
+    counted = sets.join(links, "set_id", "left")
+    own = F.when(F.col("sets") > 2, F.col("links") + F.col("copies")).otherwise(F.col("texts")) - 1
+    counted = stored(counted.select("set_id", own.alias("n_links")), "link-counts")
+    return found.join(counted, "set_id", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document (``doc_id``, ``text``): ``text_key`` (hash of its text),
     ``n_shingles``, ``component_id``, the smallest ``doc_id`` of its group, and
-    ``root``, a key of the group (null for texts without shingles)."""
+    ``root`` and ``set_id``, keys of the group and of the set of shingles (null for
+    texts without any)."""
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     described = stored(
         keyed.mapInArrow(_describe, "doc_id long, text_key long, set_id long, n_shingles long, signature binary, common binary"), "shingle-signatures"
@@ -356,7 +444,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     smallest = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", component, "root")
+    return found.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", component, "root", "set_id")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
@@ -369,10 +457,11 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     same = own["doc_id"].eqNullSafe(heads["doc_id"]) & (own["text_key"] == heads["text_key"]) & (own["root"] == heads["root"])
     dropped = stored(own.join(heads, same, "left_anti").select("doc_id", "text_key"), "group-copies")
     repeated = stored(heads.where("rows > 1").select("doc_id", "text_key"), "group-repeats")
-    once = with_text_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return with_text_key(docs, dropped.union(repeated), "left_anti").unionByName(once)
+    once = with_text_key(split_texts(docs, repeated)[1], repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return drop_texts(docs, dropped.union(repeated)).unionByName(once)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("text_key", "root")
+    """The near-duplicate group and the number of links of every document."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return with_link_counts(docs, stored(near_duplicates(docs), "groups")).select("doc_id", "n_shingles", "component_id", "n_links")
