@@ -57,3 +57,18 @@ def test_moving_cutoffs_equal_sorting_after_every_delivery(spark):
         seen = [r[2] for r in rows if r[0] == key and r[1] <= d]
         want.add((key, d, sum(r[:2] == (key, d) for r in rows), len(seen), nearest_rank(seen, 100, 97)))
     assert {(r["collection"], r["delivery"].month, r["n_new"], r["n_seen"], r["cutoff"]) for r in got} == want and len(got) == len(want)
+
+
+def test_nearby_values_keep_their_rank_error(spark):
+    n = 1_500_000
+    hot = spark.range(n).select(F.lit("hot").alias("collection"), (100 + F.col("id") * 7919 % n / 1e5).alias("price_usd"))
+    rng = np.random.default_rng(5)
+    rows = [(None, float(v)) for v in rng.lognormal(0, 0.001, 900)] + [("same", 2.0)] * 50 + [("one", -1.0)]
+    prices = hot.union(spark.createDataFrame(rows, "collection string, price_usd double"))
+    for accuracy in (1_000_000, 1000):
+        got = {r["collection"]: r for r in ranks.nearby_values(prices, 1000, 990, "collection", "price_usd", accuracy, "cut").collect()}
+        assert {k: r["n_priced"] for k, r in got.items()} == {"hot": n, None: 900, "same": 50, "one": 1}
+        assert abs(round((got["hot"]["cut"] - 100) * 1e5) + 1 - n * 99 // 100) <= -(-n // accuracy)
+        values = sorted(v for k, v in rows if k is None)
+        assert abs(values.index(got[None]["cut"]) + 1 - 891) <= 1
+        assert (got["same"]["cut"], got["one"]["cut"]) == (2.0, -1.0)

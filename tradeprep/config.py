@@ -38,8 +38,8 @@ class BuildConfig:
     ``start`` and ``end`` bound the quote window as UTC midnights, start
     included and end excluded.  The per-collection cutoff is the value at
     rank ``max(1, ceil(n * offset / resolution))`` of the collection's priced
-    trades; ``cutoff_method`` chooses an exact or a sketch-based cutoff.
-    ``sketch_accuracy`` is the accuracy of the quantile sketches, and
+    trades; ``cutoff_method`` chooses an exact cutoff or one within a rank error.
+    ``rank_accuracy`` bounds the rank error of approximate cutoffs, and
     ``broadcast_max_rows`` the largest per-key table that is broadcast
     instead of shuffled.
     """
@@ -51,7 +51,7 @@ class BuildConfig:
     quantile_resolution: int = DEFAULT_QUANTILE_RESOLUTION
     quantile_offset: int = DEFAULT_QUANTILE_OFFSET
     cutoff_method: str = "exact"
-    sketch_accuracy: int = 1_000_000
+    rank_accuracy: int = 1_000_000
     broadcast_max_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -69,8 +69,8 @@ class BuildConfig:
             raise ValueError(f"cutoff_method must be one of {CUTOFF_METHODS}")
         if int(self.min_active_weeks) < 0:
             raise ValueError("min_active_weeks must not be negative")
-        if int(self.sketch_accuracy) < 1:
-            raise ValueError("sketch_accuracy must be positive")
+        if int(self.rank_accuracy) < 1:
+            raise ValueError("rank_accuracy must be positive")
 
     def with_(self, **changes) -> "BuildConfig":
         return replace(self, **changes)
@@ -81,5 +81,5 @@ class BuildConfig:
             f"start={self.start.isoformat()};end={self.end.isoformat()};"
             f"cap={float(self.max_price_usd)!r};weeks={int(self.min_active_weeks)};"
             f"R={int(self.quantile_resolution)};k={int(self.quantile_offset)};"
-            f"method={self.cutoff_method};accuracy={int(self.sketch_accuracy)}"
+            f"method={self.cutoff_method};accuracy={int(self.rank_accuracy)}"
         )

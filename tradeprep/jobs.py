@@ -57,10 +57,10 @@ def _final(spark: SparkSession, folder: str, config: BuildConfig = DEFAULT) -> D
     return _keep_active(trimmed, config.min_active_weeks, broadcast_max_rows=config.broadcast_max_rows)
 
 
-def _replaced(df: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` in database ``tradeprep_stages`` and read it back."""
-    replace_table(df, "tradeprep_stages", table)
-    return read_table(df.sparkSession, "tradeprep_stages", table)
+def _replaced(df: DataFrame, table: str, database: str = "tradeprep_stages") -> DataFrame:
+    """Replace ``table`` in ``database`` and read it back."""
+    replace_table(df, database, table)
+    return read_table(df.sparkSession, database, table)
 
 
 def normalize_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def collection_price_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collection_price_cutoffs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch-based 999/1000 USD price cutoff of every collection."""
+    """999/1000 USD price cutoff of every collection, within a rank error of a millionth."""
     return approx_cutoffs(_priced(spark, folder), DEFAULT.quantile_resolution, DEFAULT.quantile_offset)
 
 
@@ -94,8 +94,8 @@ def trim_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_price_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As ``trim_price_outliers``, with sketch-based cutoffs."""
-    return _replaced(_trimmed(spark, folder, DEFAULT.with_(cutoff_method="approx")), f"{build.PREFILTER}_approx")
+    """As ``trim_price_outliers``, with approximate cutoffs, in database ``tradeprep_stages_approx``."""
+    return _replaced(_trimmed(spark, folder, DEFAULT.with_(cutoff_method="approx")), build.PREFILTER, "tradeprep_stages_approx")
 
 
 def collection_active_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +254,7 @@ def prepare_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_trades_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole build with sketch-based cutoffs, in database ``tradeprep_build_approx``."""
+    """The whole build with approximate cutoffs, in database ``tradeprep_build_approx``."""
     build.prepare_trades(spark, folder_sources(folder), "tradeprep_build_approx", DEFAULT.with_(cutoff_method="approx")).show(truncate=False)
     return read_table(spark, "tradeprep_build_approx", build.FILTERED)
 

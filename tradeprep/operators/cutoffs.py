@@ -1,4 +1,4 @@
-"""Per-collection USD price cutoffs: exact nearest rank, and by sketch.
+"""Per-collection USD price cutoffs: exact nearest rank, or within a rank error.
 
 The cutoff of a collection is the value at rank ``max(1, ceil(n * k / R))``
 of its ``n`` priced trades (``price_usd`` neither NULL nor NaN) in ascending
@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from tradeprep.config import DEFAULT_QUANTILE_OFFSET, DEFAULT_QUANTILE_RESOLUTION
 from tradeprep.operators.joins import join_per_key
+from tradeprep.operators.ranks import nearby_values, priced_values, target_rank
 from tradeprep.operators.sizing import broadcast_if_small, materialize
 
 CUTOFF_COLUMNS = ("collection", "n_priced", "local_p999")
@@ -46,19 +47,6 @@ CUTOFF_COLUMNS = ("collection", "n_priced", "local_p999")
 _BELOW, _INSIDE, _ABOVE = 0, 1, 2
 
 
-def priced_values(trades: DataFrame, key: str = "collection", value: str = "price_usd") -> DataFrame:
-    """``(_key, _value)`` of every trade whose value is neither NULL nor NaN."""
-    v = F.col(f"`{value}`").cast("double")
-    return trades.select(F.col(f"`{key}`").alias("_key"), v.alias("_value")).where(v.isNotNull() & ~F.isnan(v))
-
-
-def target_rank(n: Column, resolution: int, offset: int) -> Column:
-    """``max(1, ceil(n * offset / resolution))`` in exact integer arithmetic."""
-    r, k = int(resolution), int(offset)
-    product = n * F.lit(k) + F.lit(r - 1)
-    return F.greatest(F.lit(1).cast("bigint"), F.call_function("div", product, F.lit(r)).cast("bigint"))
-
-
 def _pick_rank(counted: DataFrame, ranks: DataFrame) -> DataFrame:
     """Value holding rank ``_r`` in ``counted`` (``_key, _j, _tag, _v, _c``).
 
@@ -261,30 +249,22 @@ def approx_cutoffs(
     accuracy: int = 1_000_000,
     name: str = "local_p999",
 ) -> DataFrame:
-    """Sketch-based cutoff per collection, as a mergeable quantile summary.
+    """Cutoff per collection whose rank is off by at most ``n / accuracy``, rounded up.
 
-    ``percentile_approx`` aggregates partially in every task and merges the
-    summaries, so no collection is ever gathered in one place.  Its returned
-    value has a rank within ``n / accuracy`` of the nearest rank; ``n_priced``
-    is exact.
+    It is always one of the collection's prices, and ``n_priced`` is exact.  Counted
+    value ranges narrow enough for that error give it without looking at single prices.
     """
-    vals = priced_values(trades, key, value)
-    p = int(offset) / int(resolution)
-    return materialize(
-        vals.groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("n_priced"), F.percentile_approx("_value", p, accuracy).alias(name))
-        .select(F.col("_key").alias(key), "n_priced", name)
-    )
+    return nearby_values(trades, resolution, offset, key, value, accuracy, name)
 
 
 def price_cutoffs(trades: DataFrame, config) -> DataFrame:
     """Cutoffs of ``config.cutoff_method`` with the thresholds of ``config``.
 
-    ``config.sketch_accuracy`` is the accuracy of the approximate method; the
+    ``config.rank_accuracy`` bounds the rank error of the approximate method; the
     exact method uses small sketches only to narrow its bands.
     """
     if config.cutoff_method == "approx":
-        return approx_cutoffs(trades, config.quantile_resolution, config.quantile_offset, accuracy=config.sketch_accuracy)
+        return approx_cutoffs(trades, config.quantile_resolution, config.quantile_offset, accuracy=config.rank_accuracy)
     return exact_cutoffs(
         trades,
         config.quantile_resolution,

@@ -7,7 +7,8 @@ at one by one.  So no task receives the rows of a hot key, nor a summary that gr
 with them: a running total covers the ranges of one key, or the distinct values inside
 one range.
 
-``quantile_boundaries`` selects evenly spaced ranks of every key at once.
+``quantile_boundaries`` selects evenly spaced ranks of every key at once, and
+``nearby_values`` one rank per key within a stated error.
 ``moving_cutoffs`` selects one rank per key and delivery, among all values that were
 delivered up to then.
 """
@@ -17,11 +18,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeprep.operators.cutoffs import priced_values, target_rank
+from tradeprep.operators.joins import join_per_key
 from tradeprep.operators.sizing import materialize
 
 #: Ranges per doubling of a value, and a number of doublings beyond that of any double.
 _PER_DOUBLING, _DOUBLINGS = 4096, 1100
+#: Largest table of wanted ranges that is broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def priced_values(trades: DataFrame, key: str = "collection", value: str = "price_usd") -> DataFrame:
+    """``(_key, _value)`` of every trade whose value is neither NULL nor NaN."""
+    v = F.col(f"`{value}`").cast("double")
+    return trades.select(F.col(f"`{key}`").alias("_key"), v.alias("_value")).where(v.isNotNull() & ~F.isnan(v))
+
+
+def target_rank(n: Column, resolution: int, offset: int) -> Column:
+    """``max(1, ceil(n * offset / resolution))`` in exact integer arithmetic."""
+    r, k = int(resolution), int(offset)
+    product = n * F.lit(k) + F.lit(r - 1)
+    return F.greatest(F.lit(1).cast("bigint"), F.call_function("div", product, F.lit(r)).cast("bigint"))
 
 
 def value_range(value: Column) -> Column:
@@ -62,6 +78,31 @@ def quantile_boundaries(trades: DataFrame, resolution: int, key: str = "collecti
     return pieces.select(F.col("_key").alias(key), F.flatten(repeated).alias("boundaries"))
 
 
+def nearby_values(trades: DataFrame, resolution: int, offset: int, key: str, value: str, accuracy: int, name: str) -> DataFrame:
+    """``(<key>, n_priced, <name>)``: for every key, a value whose rank differs from
+    ``max(1, ceil(n * offset / resolution))`` by at most ``ceil(n / accuracy)``.
+
+    Only counted ranges are shuffled.  The largest value of the range that holds the
+    rank will do when the range has few values or a single one.  The values of other
+    wanted ranges are counted in a second pass.
+    """
+    values = priced_values(trades, key, value).withColumn("_range", value_range(F.col("_value")))
+    ranges = values.groupBy("_key", "_range").agg(F.count(F.lit(1)).alias("_c"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    ranges = ranges.withColumn("_before", F.sum("_c").over(_upto("_key", order="_range")) - F.col("_c"))
+    ranges = ranges.withColumn("_n", F.sum("_c").over(Window.partitionBy("_key"))).withColumn("_r", target_rank(F.col("_n"), resolution, offset))
+    wanted = materialize(ranges.where("_before < _r and _before + _c >= _r").withColumnsRenamed({"_key": "_k", "_range": "_g"}))
+    near = (F.col("_low") == F.col("_high")) | (F.col("_c") - 1 <= F.ceil(F.col("_n") / int(accuracy)))
+    found = wanted.where(near).select(F.col("_k").alias(key), F.col("_n").alias("n_priced"), F.col("_high").alias(name))
+    wide = materialize(wanted.where(~near))
+    if not wide.limit(1).count():
+        return found
+    inside = join_per_key(values, wide, values["_key"], "_k", "inner", BROADCAST_ROWS, wide, "_n", "_k", null_safe=True).where("_range = _g")
+    counted = inside.groupBy("_k", "_n", "_r", "_before", "_value").agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.withColumn("_upto", F.col("_before") + F.sum("_c").over(_upto("_k", order="_value")))
+    exact = counted.where("_upto >= _r and _upto - _c < _r").select(F.col("_k").alias(key), F.col("_n").alias("n_priced"), F.col("_value").alias(name))
+    return found.unionByName(exact)
+
+
 def depth_from_top(n: Column, resolution: int, offset: int) -> Column:
     """How many values lie at or above the cutoff rank of ``n`` values."""
     return n - target_rank(n, resolution, offset) + 1
