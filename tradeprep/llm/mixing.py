@@ -24,7 +24,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeprep.llm.shared import stored, with_text_key
+from tradeprep.llm.shared import free_name, stored, with_text_key
 
 BLOCK_WORDS = 128
 #: Rows ranked together by one window group.
@@ -133,8 +133,9 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     pass over its source that takes at least half of its words."""
     taken = mix_documents(docs)[0].where("size > 0")
     times = taken.withColumn("times", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int"))
-    times = times.groupBy("doc_id", "text_key").agg(F.max("times").alias("_times")).where("_times > 0")
-    return with_text_key(docs, stored(times, "mix-times"), "inner").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop("_times")
+    name = free_name(docs, "_times")
+    times = times.groupBy("doc_id", "text_key").agg(F.max("times").alias(name)).where(F.col(name) > 0)
+    return with_text_key(docs, stored(times, "mix-times"), "inner").withColumn(name, F.explode(F.sequence(F.lit(1), name))).drop(name)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ share of label 1, or 0.5 without labels.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeprep.llm.labelled import fold, labelled_texts
+from tradeprep.llm.shared import free_name
 from tradeprep.llm.words import SPACED, pieces, split_words, text_bytes
 
 FIT_ROWS = 8000
@@ -134,7 +135,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Factorisa
 
 
 def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
-    """``docs`` with the score (0 to 1) of every ``text`` in ``column``."""
+    """``docs`` with the score (0 to 1) of every ``text`` in ``column``, which replaces
+    an earlier column of that name."""
+    docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +150,8 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "qu
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` that a model fitted on the labelled ones does not reject."""
-    return with_quality(docs, train(docs, labels), "_quality").where(F.col("_quality") >= KEEP_SCORE).drop("_quality")
+    score = free_name(docs, "_quality")
+    return with_quality(docs, train(docs, labels), score).where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

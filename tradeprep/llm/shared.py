@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_key(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join ``docs`` with ``decisions`` on ``doc_id`` (null equals null) and
     ``text_key``, the hash of the text; further columns of ``decisions`` stay."""

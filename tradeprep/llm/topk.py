@@ -12,8 +12,8 @@ Queries and candidates are cut into blocks, and every pair of blocks is a task
 of bounded size; the k best of each pair are merged.  Scores against a fixed
 seed of candidates give every query a first threshold.
 
-Vectors that are null, or hold null or non-finite components or scaled ones
-beyond 2**31, take no part.  A shorter vector counts as padded with zeros.
+Vectors that are null, or hold null or non-finite components, take no part.  Scaled
+components of 2**31 or more raise an error.  A shorter vector counts as padded with zeros.
 Equal scores are ordered by smaller ``vec_id``.
 """
 
@@ -54,7 +54,9 @@ def _pack(scale: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 if values is None or values.null_count or vec_id is None:
                     continue
                 whole = np.floor(scale * values.to_numpy(zero_copy_only=False).astype(np.float64))
-                if np.isfinite(whole).all() and (np.abs(whole) < 2**31).all():
+                if np.isfinite(whole).all():
+                    if (np.abs(whole) >= 2**31).any():
+                        raise ValueError(f"vector {vec_id} has components too large for exact scores")
                     ids.append(vec_id)
                     packed.append(whole.tobytes())
                     widths.append(len(whole))

@@ -173,7 +173,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, exce
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "toxicity") -> DataFrame:
-    """``docs`` with the score (0 to 1) of every ``text`` in ``column``."""
+    """``docs`` with the score (0 to 1) of every ``text`` in ``column``, which replaces
+    an earlier column of that name."""
+    docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
