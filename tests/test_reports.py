@@ -31,6 +31,7 @@ CASES = [
     (jobs.filter_threshold_sweep, report_sql.THRESHOLD_SWEEP),
     (jobs.collection_lifespan, report_sql.COLLECTION_LIFESPAN),
     (jobs.weekly_market_share, report_sql.WEEKLY_MARKET_SHARE),
+    (jobs.token_resales, report_sql.TOKEN_RESALES),
     (jobs.load_trade_parts, report_sql.RAW_TRADES),
     (jobs.load_collection_metadata, report_sql.RAW_METADATA),
     (jobs.prepare_trades, build_sql.ACTIVE_COLLECTION_TRADES),

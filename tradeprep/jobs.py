@@ -32,7 +32,9 @@ from tradeprep.operators.filters import trim_price_outliers as _trim
 from tradeprep.operators.rates import convert_to_usd as _convert
 from tradeprep.operators.rates import normalize_rates as _normalize
 from tradeprep.operators.ranks import quantile_boundaries
+from tradeprep.operators.price_index import market_price_index as weekly_price_index
 from tradeprep.operators.redelivery import merge_redelivered_trades as merge_redelivered
+from tradeprep.operators.resales import token_resales as pair_resales
 from tradeprep.sources.inputs import read_quotes, read_trades
 
 DEFAULT = BuildConfig()
@@ -232,6 +234,16 @@ def weekly_market_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekly_market_share(_final(spark, folder))
 
 
+def market_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly USD price index of the final trades that compares each collection only with itself."""
+    return weekly_price_index(_final(spark, folder))
+
+
+def token_resales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resale of an ERC721 token with the purchase before it, in ETH and USD."""
+    return pair_resales(merge_redelivered(read_trades(spark, folder)), _rates(spark, folder))
+
+
 def filter_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed and final counts over a grid of quantile, cap and activity thresholds."""
     return filter_sweep(_priced(spark, folder))

@@ -10,6 +10,7 @@ from tradeprep.operators.build_sql import (
     CUTOFFS_CTE,
     FINAL_CTE,
     PRICED_CTE,
+    RATES_CTE,
     WINDOW_END,
     WINDOW_START,
 )
@@ -272,3 +273,21 @@ SELECT week_start, market, n_trades, volume_usd,
        CASE WHEN sum(volume_usd) OVER (PARTITION BY week_start) <> 0
             THEN volume_usd / sum(volume_usd) OVER (PARTITION BY week_start) END AS volume_share
 FROM per"""
+
+TOKEN_RESALES = f"""
+WITH {RATES_CTE},
+daily AS (SELECT "date", avg(usd_eth_rate) AS rate FROM rates GROUP BY "date"),
+sales AS (
+  SELECT tx_hash, log_index, max("timestamp") AS sold, max(collection) AS collection, max(token_type) AS token_type,
+         max(token_id) AS token_id, max(price_eth) AS eth, max(block_number) AS block_number
+  FROM nft_trades GROUP BY tx_hash, log_index
+),
+priced AS (
+  SELECT s.*, s.eth * d.rate AS usd FROM sales s LEFT JOIN daily d ON CAST(timezone('UTC', s.sold) AS DATE) = d."date"
+  WHERE token_type = 'ERC721' AND collection IS NOT NULL AND token_id IS NOT NULL AND sold IS NOT NULL
+)
+SELECT collection, token_id, tx_hash, log_index, lag(sold) OVER token AS bought_at, sold AS sold_at,
+       lag(eth) OVER token AS bought_eth, eth AS sold_eth, lag(usd) OVER token AS bought_usd, usd AS sold_usd
+FROM priced
+WINDOW token AS (PARTITION BY collection, token_id ORDER BY sold, block_number, tx_hash, log_index)
+QUALIFY row_number() OVER token > 1"""
