@@ -2,11 +2,13 @@
 
 Every source gets a target number of words, dealt in blocks of ``BLOCK_WORDS``
 words; its last block may be shorter, so every source meets its target.  The
-schedule is a line of slots, one per block.  The blocks of a source lie at equal
-distances on that line, shifted by the golden-ratio point of the source, so every
-prefix of the schedule is mixed close to the targets.  The documents of a source,
-in a fixed shuffled order, form a line of words that is cut into its blocks and
-may be gone through twice.
+schedule is a line of slots, one per block.  Slot ``i`` has the golden-ratio point
+``i * phi mod 1``, and the rank of that point among all points, laid on the
+cumulative block counts, names the source of the slot.  Ranks are a permutation, so
+a source gets exactly as many slots as it has blocks, however few, and every stretch
+of the schedule is mixed close to the targets.  The slots of a source are ranked and
+take its blocks in turn.  The documents of a source, in a fixed shuffled order, form
+a line of words that is cut into its blocks and may be gone through twice.
 
 Ranks and word positions are running sums over two levels (within a bounded
 chunk, then over chunk totals), so a source with most of the rows is spread
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeprep.llm.shared import free_name, stored, with_text_key
@@ -30,8 +32,10 @@ BLOCK_WORDS = 128
 #: Rows ranked together by one window group.
 CHUNK_ROWS = 1 << 16
 WEIGHTS = (5, 2, 1)
-#: Golden-ratio steps on a circle of 2**31 points.
-_CIRCLE, _STEP = 1 << 31, 1327217885
+#: Golden-ratio steps on a circle of 2**42 points; as the step is odd, no point comes twice.
+_HALF = 1 << 21
+_CIRCLE = _HALF**2
+_STEP = int(_CIRCLE * (5**0.5 - 1) / 2) | 1
 
 WORD_COUNT = r"coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0)"
 
@@ -58,22 +62,30 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], share
     return target
 
 
+def _ranked(rows: DataFrame, groups: list[str], chunk: Column, order: str, rank: str) -> DataFrame:
+    """``rows`` with ``rank``, their place from 0 by ``order`` within ``groups``.  ``chunk``
+    grows with ``order`` and bounds how many rows one window holds."""
+    rows = rows.withColumn("chunk", chunk)
+    totals = rows.groupBy(*groups, "chunk").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(*groups).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)  # a row per chunk, so few
+    totals = totals.select(*groups, "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*groups, "chunk").orderBy(order)) - 1
+    placed = rows.withColumn("within", within).join(totals, [*groups, "chunk"])
+    return placed.withColumn(rank, F.col("before") + F.col("within")).drop("chunk", "before", "within")
+
+
 def schedule(spark: SparkSession, words: list[int]) -> DataFrame:
     """Slots (``slot``, ``source_no``, ``rank``) of all blocks that ``words`` of each source fill."""
     blocks = [-(-n // BLOCK_WORDS) for n in words] or [0]
-    first = [sum(blocks[:i]) for i in range(len(blocks))]
-    chunks = max(1, -(-sum(blocks) // CHUNK_ROWS))
-    of_source = lambda numbers: F.get(F.array(*(F.lit(n).cast("long") for n in numbers)), F.col("source_no"))
-    started = F.size(F.filter(F.array(*(F.lit(n).cast("long") for n in first)), lambda at: at <= F.col("id")))
-    line = spark.range(sum(blocks)).withColumn("source_no", started - 1).withColumn("rank", F.col("id") - of_source(first))
-    shift = F.col("source_no").cast("long") * _STEP % _CIRCLE / _CIRCLE
-    line = line.withColumn("point", (F.col("rank") + shift) / of_source(blocks)).withColumn("chunk", F.floor(F.col("point") * chunks))
-    totals = line.groupBy("chunk").agg(F.count("*").alias("n"))
-    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)  # a row per chunk, so few
-    totals = totals.select("chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("chunk").orderBy("point", "source_no")) - 1
-    placed = line.withColumn("within", within).join(totals, "chunk")
-    return placed.select((F.col("before") + F.col("within")).alias("slot"), "source_no", "rank")
+    first = F.array(*(F.lit(sum(blocks[:i])).cast("long") for i in range(len(blocks))))
+    width = -(-_CIRCLE // max(1, -(-sum(blocks) // CHUNK_ROWS)))
+    # The product of slot and step, in two halves so that it fits 64 bits.
+    low, high = F.col("slot") % _HALF * _STEP, F.floor(F.col("slot") / _HALF) * _STEP % _HALF * _HALF
+    points = spark.range(sum(blocks)).withColumnRenamed("id", "slot").withColumn("point", (low + high) % _CIRCLE)
+    line = _ranked(points, [], F.floor(F.col("point") / width), "point", "place")
+    line = line.withColumn("source_no", F.size(F.filter(first, lambda at: at <= F.col("place"))) - 1)
+    line = _ranked(line.select("slot", "source_no"), ["source_no"], F.floor(F.col("slot") / CHUNK_ROWS), "slot", "rank")
+    return line.select("slot", "source_no", "rank")
 
 
 def lay_out(docs: DataFrame, rows: int) -> DataFrame:

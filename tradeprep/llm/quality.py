@@ -1,8 +1,9 @@
 """Quality classifier: a factorisation machine over whole texts.
 
 A text becomes the frequencies of its hashed words, statistics of its structure
-(shares of capitals, digits, symbols and separators, word lengths, repetition)
-and its length.  The model adds a weight per feature and a low-rank weight per
+(shares of capitals, digits, symbols and separators, word lengths, repetition),
+its length, and numeric metadata columns if any are named.  A missing or infinite
+metadata value says nothing, neither good nor bad.  The model adds a weight per feature and a low-rank weight per
 pair of features.  All pairs are scored in time linear in the features by the
 identity  sum_{i<j} <v_i, v_j> x_i x_j = (|sum_i v_i x_i|^2 - sum_i |v_i x_i|^2) / 2.
 
@@ -15,7 +16,7 @@ share of label 1, or 0.5 without labels.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,9 @@ _BYTE_CLASSES[4, [10]] = True  # line ends
 STRUCTURE = len(_BYTE_CLASSES) + 5
 
 
-def features(column: pa.Array) -> np.ndarray:
-    """One row per text: structure statistics, then hashed word frequencies."""
+def features(rows: pa.RecordBatch, metadata: tuple[str, ...] = ()) -> np.ndarray:
+    """One row per ``text``: structure statistics, hashed word frequencies, then ``metadata``."""
+    column = rows.column("text")
     n = len(column)
     raw, bounds = text_bytes(column)
     length = np.maximum(np.diff(bounds), 1)
@@ -66,7 +68,9 @@ def features(column: pa.Array) -> np.ndarray:
     out[:, at + 4] = words.counts == 0
     bucket = owner * WORD_BUCKETS + (words.hash % np.uint64(WORD_BUCKETS)).astype(np.int64)
     out[:, STRUCTURE:] = np.bincount(bucket, minlength=n * WORD_BUCKETS).reshape(n, WORD_BUCKETS) / count[:, None]
-    return out
+    known = [rows.column(name).cast(pa.float64()).to_numpy(zero_copy_only=False) for name in metadata]
+    known = [np.where(np.isfinite(v), np.sign(v) * np.log1p(np.abs(v)), np.nan) for v in known]
+    return np.column_stack([out, *known]).astype(np.float32)
 
 
 @dataclass
@@ -78,9 +82,10 @@ class FactorisationMachine:
     factors: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def scaled(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.centre) / self.scale, -4, 4)
+        return np.nan_to_num(np.clip((x - self.centre) / self.scale, -4, 4))
 
     def margins(self, z: np.ndarray) -> np.ndarray:
         pairs = ((z @ self.factors) ** 2 - (z**2) @ (self.factors**2)).sum(axis=1) / 2
@@ -96,10 +101,11 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.02, deca
     if share in (0.0, 1.0) or not len(y):
         flat = np.log((share * len(y) + 0.5) / ((1 - share) * len(y) + 0.5))
         return FactorisationMachine(flat, np.zeros(width), np.zeros((width, FACTORS)), np.zeros(width), np.ones(width))
-    scale = x.std(axis=0) + 1e-3
+    known = np.ma.masked_invalid(x)
+    centre, scale = known.mean(axis=0).filled(0), known.std(axis=0).filled(0) + 1e-3
     # Words are many and each says little: their weight starts below that of the structure.
-    scale[STRUCTURE:] *= 6
-    model = FactorisationMachine(0.0, np.zeros(width), np.random.default_rng(7).normal(0, 0.01, (width, FACTORS)), x.mean(axis=0), scale)
+    scale[STRUCTURE : STRUCTURE + WORD_BUCKETS] *= 6
+    model = FactorisationMachine(0.0, np.zeros(width), np.random.default_rng(7).normal(0, 0.01, (width, FACTORS)), centre, scale)
     z = model.scaled(x)
     first = [np.zeros(1), np.zeros(width), np.zeros((width, FACTORS))]
     second = [np.zeros(1), np.zeros(width), np.zeros((width, FACTORS))]
@@ -118,20 +124,22 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.02, deca
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> FactorisationMachine:
-    """Fit on at most ``rows`` labelled texts (``labels``: ``doc_id``, ``quality``)."""
+def train(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, metadata: tuple[str, ...] = ()) -> FactorisationMachine:
+    """Fit on at most ``rows`` labelled texts (``labels``: ``doc_id``, ``quality``) and
+    their numeric columns ``metadata``."""
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", FEATURE_BYTES):
-                found = [row.tobytes() for row in features(piece.column("text"))]
+                found = [row.tobytes() for row in features(piece, metadata)]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("label"), pa.array(found, pa.binary())], ["doc_id", "label", "x"])
 
-    sample = labelled_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, "quality", rows)
+    sample = labelled_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, "quality", rows, metadata)
     got = sample.mapInArrow(featurise, "doc_id long, label int, x binary").limit(rows).collect()
     got.sort(key=lambda r: (r["doc_id"], r["x"]))
-    x = np.stack([np.frombuffer(r["x"], np.float32) for r in got]) if got else np.zeros((0, STRUCTURE + WORD_BUCKETS))
-    return fit(x.astype(np.float64), np.array([float(r["label"] == 1) for r in got]))
+    x = np.stack([np.frombuffer(r["x"], np.float32) for r in got]) if got else np.zeros((0, STRUCTURE + WORD_BUCKETS + len(metadata)))
+    model = fit(x.astype(np.float64), np.array([float(r["label"] == 1) for r in got]))
+    return replace(model, metadata=metadata)
 
 
 def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "quality_score") -> DataFrame:
@@ -142,21 +150,21 @@ def with_quality(docs: DataFrame, model: FactorisationMachine, column: str = "qu
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", FEATURE_BYTES):
-                scores = pa.array(model.score(features(piece.column("text"))).astype(np.float64))
+                scores = pa.array(model.score(features(piece, model.metadata)).astype(np.float64))
                 yield pa.RecordBatch.from_arrays([*piece.columns, scores], [*piece.schema.names, column])
 
     return docs.mapInArrow(score, T.StructType([*docs.schema, T.StructField(column, T.DoubleType())]))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` that a model fitted on the labelled ones does not reject."""
     score = free_name(docs, "_quality")
-    return with_quality(docs, train(docs, labels), score).where(F.col(score) >= KEEP_SCORE).drop(score)
+    return with_quality(docs, train(docs, labels, metadata=metadata), score).where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learnt outside the held-out fold."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "n_chars")
+    model = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), metadata=("n_chars",))
     scored = with_quality(docs, model, "score")
     return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

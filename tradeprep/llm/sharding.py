@@ -41,11 +41,13 @@ def shard_by_bytes(rows: DataFrame, size: str, order_by: list[str], shards: int)
     place in its shard, without gaps from 0).
 
     ``size`` is an SQL expression for the positive size of a row.  Columns of
-    ``rows`` named ``shard`` or ``slot`` are replaced.
+    ``rows`` named ``shard`` or ``slot`` are replaced; all others stay.
     """
     rows = rows.drop("shard", "slot")
-    sized = rows.withColumn("_size", F.expr(size).cast("long"))
-    ordered = sized.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # Whole rows travel as one column, so no name of theirs can clash.
+    sized = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), F.expr(size).cast("long").alias("_size"))
+    order = [F.col(f"row.`{c}`") for c in order_by]
+    ordered = sized.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType([*sized.schema, *(T.StructField(c, T.LongType()) for c in ("_part", "_row", "_before"))])
     placed = stored(ordered.mapInArrow(_running_totals, schema), "shard-order")
 
@@ -62,9 +64,7 @@ def shard_by_bytes(rows: DataFrame, size: str, order_by: list[str], shards: int)
     cut = placed.join(F.broadcast(offsets), "_part").withColumn("shard", shard)
     cut = cut.withColumn("_row", F.col("_rows_before") + F.col("_row"))
     first = cut.groupBy("shard").agg(F.min("_row").alias("_first"))
-    return cut.join(F.broadcast(first), "shard").select(
-        *(F.col(f"`{c}`") for c in rows.columns), "shard", (F.col("_row") - F.col("_first")).alias("slot")
-    )
+    return cut.join(F.broadcast(first), "shard").select("row.*", "shard", (F.col("_row") - F.col("_first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,18 +42,14 @@ GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
 #: Index rows of one such stretch of an archive are read by one task.
 STRETCH_BYTES = 64 << 20
+#: Tasks that the pages of one payload are dealt to.
+DEALS = 16
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or not uri.startswith("file:") else "file://" + uri[5:])
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [base64.b32encode(hashlib.sha1(p.as_buffer() or b"").digest()).decode() for p in batch.column("payload")]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "payload_digest"])
-
-
 def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
     body = b"" if revisit else payload
     head = {
@@ -84,10 +80,10 @@ def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                     files.create_dir(path, recursive=True)
                     out = files.open_output_stream(f"{path}/{name}", compression=None)
                 revisit = r["response_id"] is not None and r["page_id"] != r["response_id"]
-                url, payload = r["url"] or "", r["payload"] or b""
-                record = gzip.compress(_record(r["page_id"], url, payload, r["payload_digest"], r["response_id"], revisit), 5, mtime=0)
+                url, payload, digest = r["url"] or "", r["payload"] or b"", base64.b32encode(bytes.fromhex(r["sha1"])).decode()
+                record = gzip.compress(_record(r["page_id"], url, payload, digest, r["response_id"], revisit), 5, mtime=0)
                 out.write(record)
-                rows.append((r["page_id"], f"{folder}/{name}", offset, len(record), url, r["payload_digest"]))
+                rows.append((r["page_id"], f"{folder}/{name}", offset, len(record), url, digest))
                 offset += len(record)
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
@@ -102,11 +98,13 @@ def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``payload`` binary) as archives
     under the URI ``folder``; returns the stored index."""
-    columns = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    digested = columns.mapInArrow(_digests, "page_id long, url string, payload binary, payload_digest string")
-    largest = digested.groupBy("payload_digest").agg(F.max("page_id").alias("response_id"))
-    records = digested.join(largest, "payload_digest")
-    return stored(records.mapInArrow(_writer(folder), INDEX), "warc-index")
+    payload = F.coalesce("payload", F.lit(b""))
+    records = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    repeated = records.groupBy("sha1").agg(F.max("page_id").alias("response_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # A payload that very many pages share is dealt to several tasks and archives.
+    spread = repeated.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = records.withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.lit(DEALS)).cast("int"))
+    return stored(dealt.join(spread, ["sha1", "deal"], "left").drop("deal").mapInArrow(_writer(folder), INDEX), "warc-index")
 
 
 def _parse(record: bytes) -> dict:
@@ -162,9 +160,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records of the given index rows; ``payload`` is null for revisits."""
+    """The records of the given index rows; ``payload`` is null for revisits.
+
+    Index rows are tiny beside the records they stand for, so the number of reading
+    tasks follows from the stretches of archives to read, not from the index."""
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    near = index.select("archive", "offset", "length").repartition("archive", stretch)
+    tasks = index.select("archive", stretch).distinct().count()
+    near = index.select("archive", "offset", "length").repartition(max(1, tasks), "archive", stretch)
     return near.sortWithinPartitions("archive", "offset").mapInArrow(_read, RECORDS)
 
 
