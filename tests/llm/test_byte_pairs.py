@@ -5,6 +5,7 @@ The texts and the small vocabulary are made up for the tests.
 
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tradeprep.llm.byte_pairs import MERGED, SPLIT_PATTERN, TEXT_LEAF, BytePairEncoder, decode_ids, encode_texts, read_ranks
+from tradeprep.llm.byte_pairs import MATCH_LEAF, MERGED, SPLIT_PATTERN, TEXT_LEAF, BytePairEncoder, decode_ids, encode_texts, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,36 @@ def test_equals_tiktoken_on_random_bytes(tokens):
         assert encoder.encode(text) == want(text), text
 
 
+def test_ascii_texts_are_split_by_the_same_rules(tokens):
+    encoder, want, rng = BytePairEncoder(tokens), reference(tokens), random.Random(11)
+    texts = ["".join(chr(rng.choice([rng.randrange(128), 32, 39, 115, 10])) for _ in range(200)) for _ in range(300)]
+    assert encoder.encode_all(texts) == [want(text) for text in texts]
+
+
+def test_new_short_matches_are_merged_together(tokens, monkeypatch):
+    encoder, want, rng = BytePairEncoder(tokens), reference(tokens), random.Random(3)
+    calls = []
+    monkeypatch.setattr(encoder, "merged", lambda data: calls.append(data) or encoder._merge(data))
+    texts = [" ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randint(1, 15))) for _ in range(50)) for _ in range(40)]
+    assert encoder.encode_all(texts) == [want(text) for text in texts]
+    assert not calls
+
+
+def test_encoders_are_sent_to_tasks_as_their_vocabulary(tokens):
+    encoder = BytePairEncoder(tokens)
+    encoder.encode("some words to remember")
+    copy = pickle.loads(pickle.dumps(encoder))
+    assert not copy.known and copy.encode("some words") == encoder.encode("some words")
+
+
+def test_vocabularies_without_some_bytes():
+    encoder = BytePairEncoder([b"a", b"b", b"ab", b"aba"])
+    assert encoder.encode("abab") == np.array([2, 2], "<u4").tobytes()
+    with pytest.raises(KeyError):
+        encoder.encode("abc")
+    assert BytePairEncoder([b"a", b"b"]).encode("ab") == np.array([0, 1], "<u4").tobytes()
+
+
 def test_unreachable_tokens_and_overlapping_merges():
     # "abcd" is in the vocabulary, but the merges of other tokens come first.
     tokens = [bytes([i]) for i in range(256)] + [b"bc", b"ab", b"aa", b"aaa", b"cda", b"abcd", b"da", b"bcda"]
@@ -58,6 +89,8 @@ def test_unreachable_tokens_and_overlapping_merges():
     for _ in range(300):
         data = bytes(rng.choice(b"abcd") for _ in range(rng.randint(1, 3 * MERGED)))
         assert encoder.reduce(data) == encoder._merge(data)
+        short = data[:MATCH_LEAF]
+        assert encoder._merge_all([short]) == [b"".join([encoder.packed[t] for t in encoder._merge(short)])]
 
 
 def test_empty_table(table, tokens):
