@@ -22,7 +22,7 @@ from tradeprep.plans import build
 from tradeprep.plans.build import BuildSources
 from tradeprep.sources.files import PARTS, file_inventory, preview_head
 from tradeprep.sources.inputs import METADATA, QUOTES, TRADES, input_path, read_inputs, read_metadata
-from tradeprep.sources.tables import path_exists, qualified_path, read_stamp, read_table, replace_table, table_location
+from tradeprep.sources.tables import CODEC, path_exists, qualified_path, read_stamp, read_table, replace_table, table_location
 from tradeprep.streaming import deliveries
 from tradeprep.streaming import trades as streams
 from tradeprep.operators.cutoffs import approx_cutoffs, exact_cutoffs, price_cutoffs
@@ -329,7 +329,7 @@ def merge_redelivered_trades(spark: SparkSession, folder: str) -> DataFrame:
     replace_table(merged, "tradeprep_merged", "merged_sales")
     parts = table_location(spark, "tradeprep_merged", "merged_parts")
     stored = read_table(spark, "tradeprep_merged", "merged_sales")
-    stored.drop("copies", "versions").write.mode("overwrite").parquet(parts)
+    stored.drop("copies", "versions").write.mode("overwrite").option("compression", CODEC).parquet(parts)
     sources = replace(folder_sources(folder), trades=f"{parts}/part-*.parquet")
     build.prepare_trades(spark, sources, "tradeprep_merged", DEFAULT).show(truncate=False)
     return stored
