@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tradeprep.operators.key_filter import split_by_key
+from tradeprep.operators.profile import column_profile
 from tradeprep.operators.redelivery import merge_redelivered_trades
 from tradeprep.sources.tables import replace_table, table_location
 
@@ -38,3 +39,11 @@ def test_sales_delivered_once_are_not_grouped(spark):
     assert "bitmap_construct_agg" in plan(merged)
     want = {("a", 1, 5.0, 3, 2), ("b", 1, 2.0, 1, 1), ("c", None, 4.0, 2, 2), (None, 1, 1.0, 1, 1)}
     assert set(map(tuple, merged.collect())) == want
+
+
+def test_profiles_shuffle_numbers_for_texts(spark):
+    rows = [("a", 0.0), ("a ", -0.0), ("A", float("nan")), (None, float("nan")), ("a", None)]
+    profile = column_profile(spark.createDataFrame(rows, "name string, price double"))
+    assert "hashpartitioning(i" in plan(profile) and "hashpartitioning(column_name" not in plan(profile)
+    found = {r["column_name"]: (r["n_rows"], r["n_null"], r["n_distinct"], r["low"]) for r in profile.collect()}
+    assert found == {"name": (5, 1, 3, 1.0), "price": (5, 1, 2, 0.0)}

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, NumericType, StringType, TimestampNTZType, TimestampType
 
 
 def _as_number(column: Column, dtype: DataType) -> Column:
@@ -26,41 +26,52 @@ def _as_number(column: Column, dtype: DataType) -> Column:
     raise TypeError(f"a column of type {dtype.simpleString()} has no profile")
 
 
-def _as_text(column: Column, dtype: DataType) -> Column:
-    """Text that differs exactly when values do, whatever the session time zone."""
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(column).cast("string")
-    if isinstance(dtype, NumericType):
-        return (column + F.lit(0).cast(dtype)).cast("string")  # so that -0.0 equals 0.0
-    return column.cast("string")
+def _identity(column: Column, dtype: DataType) -> tuple[Column, Column]:
+    """Two numbers that differ when values do.
+
+    The 64-bit hash of a value of up to 64 bits is different for each.  Longer values
+    take the first 128 bits of their SHA-256 digest.
+    """
+    if isinstance(dtype, TimestampNTZType) or isinstance(dtype, DecimalType) and dtype.precision > 18:
+        column, dtype = column.cast("string"), StringType()
+    if not isinstance(dtype, StringType):
+        return F.xxhash64(column), F.lit(0).cast("bigint")
+    digest = F.sha2(column.cast("binary"), 256)
+    part = lambda start: F.conv(F.substring(digest, start, 16), 16, -10).cast("bigint")
+    return part(1), part(17)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``n_rows``, ``n_null``, ``n_distinct``, and
     ``low``, ``high`` and ``total`` of its values taken as numbers.
 
-    The table is read once.  Every row becomes one (column, value) pair per column, and
-    equal pairs are counted in every task before the shuffle, so a constant column
-    leaves one row per task.  NaN is one value, greater than all others.
+    Every task sums up its rows, and only the distinct values are shuffled, each as two
+    numbers.  NaN is one value, greater than all others.
     """
-    pairs = F.array(
+    fields = list(enumerate(table.schema.fields))
+    column = lambda f: F.col(f"`{f.name}`")
+    values = F.array(
         *[
-            F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f"`{f.name}`"), f.dataType).alias("value"), _as_number(F.col(f"`{f.name}`"), f.dataType).alias("number"))
-            for f in table.schema.fields
+            F.struct(F.lit(i).alias("i"), column(f).isNotNull().alias("known"), *[h.alias(n) for n, h in zip(("a", "b"), _identity(column(f), f.dataType))])
+            for i, f in fields
         ]
     )
-    counted = table.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"), F.first("number").alias("number"))
-    profile = counted.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"),
-        F.min("number").alias("low"),
-        F.max("number").alias("high"),
-        F.sum(F.col("number") * F.col("n")).alias("total"),
+    distinct = table.select(F.inline(values)).where("known").select("i", "a", "b").distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct"))
+    sums = [F.count(F.lit(1)).alias("n_rows")]
+    for i, f in fields:
+        number = _as_number(column(f), f.dataType)
+        sums += [F.count(column(f)).alias(f"known{i}"), F.min(number).alias(f"low{i}"), F.max(number).alias(f"high{i}"), F.sum(number).alias(f"total{i}")]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("i"), F.lit(f.name).alias("column_name"), F.col("n_rows"), (F.col("n_rows") - F.col(f"known{i}")).alias("n_null"),
+                *[F.col(f"{name}{i}").alias(name) for name in ("low", "high", "total")],
+            )
+            for i, f in fields
+        ]
     )
-    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")  # an empty table has columns too
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-    return names.join(profile, "column_name", "left").select("column_name", zero("n_rows"), zero("n_null"), zero("n_distinct"), "low", "high", "total")
+    profile = table.agg(*sums).select(F.inline(rows)).join(distinct, "i", "left")
+    return profile.select("column_name", "n_rows", "n_null", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "low", "high", "total")
 
 
 def build_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
