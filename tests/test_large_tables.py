@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeprep.operators.key_filter import split_by_key
 from tradeprep.operators.profile import column_profile
 from tradeprep.operators.redelivery import merge_redelivered_trades
+from tradeprep.plans.build import row_changes
 from tradeprep.sources.tables import replace_table, table_location
 
 
@@ -41,6 +42,15 @@ def test_sales_delivered_once_are_not_grouped(spark):
     assert set(map(tuple, merged.collect())) == want
 
 
+def test_unchanged_rows_are_not_grouped_whole(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a string, b string")
+    old = table([("x", None), ("same", "s"), ("twice", "t"), ("twice", "t"), (None, None)])
+    new = table([(None, "x"), ("same", "s"), ("twice", "t"), (None, None), (None, None)])
+    changes = row_changes(old, new)
+    assert "bitmap_construct_agg" in plan(changes)
+    assert set(map(tuple, changes.collect())) == {("x", None, -1), (None, "x", 1), ("twice", "t", -1), (None, None, 1)}
+
+
 def test_profiles_shuffle_numbers_for_texts(spark):
     rows = [("a", 0.0), ("a ", -0.0), ("A", float("nan")), (None, float("nan")), ("a", None)]
     profile = column_profile(spark.createDataFrame(rows, "name string, price double"))
