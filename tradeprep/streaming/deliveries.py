@@ -32,7 +32,7 @@ from tradeprep.functions.dates import utc_day
 from tradeprep.operators.joins import join_per_key
 from tradeprep.operators.ranks import depth_from_top, moving_cutoffs, value_range
 from tradeprep.operators.sizing import broadcast_if_small
-from tradeprep.sources.tables import read_text, write_text
+from tradeprep.sources.tables import CODEC, read_text, write_text
 from tradeprep.streaming.trades import run_until_caught_up
 
 #: Highest prices carried on, as a multiple of those that the present cutoff needs.
@@ -49,7 +49,7 @@ def take_deliveries(priced: DataFrame, root: str, config: BuildConfig = BuildCon
 
     def store(batch: DataFrame, batch_id: int) -> None:
         price = F.col("price_usd")
-        batch.where(price.isNotNull() & ~F.isnan(price)).write.mode("overwrite").parquet(f"{root}/arrived/batch_id={batch_id}")
+        batch.where(price.isNotNull() & ~F.isnan(price)).write.mode("overwrite").option("compression", CODEC).parquet(f"{root}/arrived/batch_id={batch_id}")
 
     run_until_caught_up(priced.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(store))
     settle(priced.sparkSession, root, priced.schema, config)
@@ -71,7 +71,7 @@ def _read(spark: SparkSession, root: str, name: str, schema: StructType | str, s
 
 def _write(rows: DataFrame, root: str, name: str, step: int) -> DataFrame:
     path = f"{root}/{name}/step={step}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("compression", CODEC).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
