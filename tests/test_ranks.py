@@ -59,6 +59,23 @@ def test_moving_cutoffs_equal_sorting_after_every_delivery(spark):
     assert {(r["collection"], r["delivery"].month, r["n_new"], r["n_seen"], r["cutoff"]) for r in got} == want and len(got) == len(want)
 
 
+def test_moving_cutoffs_meet_few_ranges_of_a_delivery(spark, monkeypatch):
+    rng, met = np.random.default_rng(4), []
+    reach = ranks._reach
+
+    def watched(rows, wanted, value, keys):
+        met.append(rows.groupBy("delivery", *keys).count().agg(F.max("count")).first()[0])
+        return reach(rows, wanted, value, keys)
+
+    monkeypatch.setattr(ranks, "_reach", watched)
+    rows = [("hot", d, float(v)) for d in range(1, 4) for v in rng.lognormal(3, 1, 4000)]
+    prices = spark.createDataFrame(rows, "collection string, d int, price double")
+    prices = prices.select("collection", F.make_date(F.lit(2024), "d", F.lit(1)).alias("delivery"), "price", F.lit(1).cast("long").alias("copies"))
+    got = ranks.moving_cutoffs(prices, spark.createDataFrame([], "collection string, n_before long"), 100, 20).collect()
+    assert {r["delivery"].month: r["cutoff"] for r in got} == {d: nearest_rank([v for _, e, v in rows if e <= d], 100, 20) for d in (1, 2, 3)}
+    assert max(met) <= 256
+
+
 def test_nearby_values_keep_their_rank_error(spark):
     n = 1_500_000
     hot = spark.range(n).select(F.lit("hot").alias("collection"), (100 + F.col("id") * 7919 % n / 1e5).alias("price_usd"))
