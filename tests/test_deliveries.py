@@ -88,6 +88,30 @@ def test_late_trades_count_with_the_next_delivery(spark, inputs):
     assert sum(r["n"] for r in history) == 2 * priced.count() and len(history) >= 2
 
 
+@pytest.mark.parametrize("most", [2_000_000, 0])
+def test_release_does_not_gather_a_collection_in_one_task(spark, monkeypatch, tmp_path, most):
+    plans, write = {}, deliveries._write
+
+    def watched(rows, root, name, step):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, root, name, step)
+
+    monkeypatch.setattr(deliveries, "_write", watched)
+    rows = [("busy", w, w) for w in range(1, 10)] + [("busy", None, 0), ("quiet", 1, 1), ("quiet", 1, 2), (None, 1, 3)]
+    trades = spark.createDataFrame(rows, "collection string, w int, n int").select("collection", F.make_date(F.lit(2024), "w", F.lit(1)).alias("week_start"), "n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")  # as if the stored weeks were a large table
+    try:
+        deliveries._release(trades, trades.select("collection", "week_start").limit(0), trades.limit(0), str(tmp_path), 1, BuildConfig(broadcast_max_rows=most))
+    finally:
+        spark.conf.unset(threshold)
+    read = lambda name: Counter(r["collection"] for r in spark.read.parquet(f"{tmp_path}/{name}/step=1").collect())
+    assert read("released") == {"busy": 10} and read("waiting") == {"quiet": 2}
+    for name in ("released", "waiting"):
+        assert "BroadcastHashJoin" in plans[name]
+        assert most == 0 or "SortMergeJoin" not in plans[name]
+
+
 def test_last_cutoffs_equal_the_batch_cutoffs(spark, sf001):
     history = jobs.collection_cutoff_history(spark, sf001)
     last = history.groupBy("collection").agg(F.max_by(F.struct("n_seen", "local_p999"), "delivery").alias("l")).select("collection", "l.*")

@@ -31,7 +31,7 @@ from tradeprep.config import BuildConfig
 from tradeprep.functions.dates import utc_day
 from tradeprep.operators.joins import join_per_key
 from tradeprep.operators.ranks import depth_from_top, moving_cutoffs, value_range
-from tradeprep.operators.sizing import broadcast_if_small
+from tradeprep.operators.sizing import broadcast_if_small, materialize
 from tradeprep.sources.tables import CODEC, read_text, write_text
 from tradeprep.streaming.trades import run_until_caught_up
 
@@ -171,8 +171,9 @@ def _release(trimmed: DataFrame, weeks: DataFrame, waiting: DataFrame, root: str
     named = trimmed.where("collection is not null")
     weeks = _write(weeks.unionByName(named.select("collection", "week_start")).distinct(), root, "weeks", step)
     active = weeks.groupBy("collection").agg(F.count("week_start").alias("weeks")).where(F.col("weeks") >= int(config.min_active_weeks))
-    active = active.select(F.col("collection").alias("_active"))
+    active = materialize(active.select(F.col("collection").alias("_active")))
     pending = waiting.unionByName(named)
-    mine = pending["collection"] == F.col("_active")
-    _write(pending.join(active, mine, "left_semi"), root, "released", step)
-    _write(pending.join(active, mine, "left_anti"), root, "waiting", step)
+    sizes = pending.groupBy(F.col("collection").alias("_active")).agg(F.count(F.lit(1)).alias("n_rows"))
+    for name, how in (("released", "left_semi"), ("waiting", "left_anti")):
+        mine = join_per_key(pending, active, pending["collection"], "_active", how, config.broadcast_max_rows, sizes, "n_rows", "_active")
+        _write(mine, root, name, step)
